@@ -1,0 +1,43 @@
+"""Approximate pair counts by distance with HyperLogLog neighbourhood sketches.
+
+For graphs where listing every (source, target) pair is too costly, each
+vertex keeps one fixed-size HLL sketch of the sources within ``h`` hops
+(Palmer et al., ANF, KDD 2002; Boldi et al., HyperANF, WWW 2011). A round
+sends every sketch across every edge and unions them per vertex, so the
+state is one sketch per vertex whatever the number of sources. The number
+of pairs within ``h`` hops is the sum of the target sketches' estimates.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from relgraph.runtime import cut_lineage
+
+
+def pairs_within(
+    edges: DataFrame, sources: DataFrame, targets: DataFrame, max_hops: int, lg_k: int = 12
+) -> list[float]:
+    """Estimated number of (source, target) pairs within 0..``max_hops`` hops.
+
+    ``edges`` (``src``, ``dst``) are followed as given, so pass both
+    orientations for an undirected graph. Returns one running total per hop
+    count, made non-decreasing.
+    """
+    step = cut_lineage(edges.select("src", "dst").distinct())
+    tgt = targets.select("id").distinct()
+    sk = cut_lineage(
+        sources.select("id").distinct()
+        .groupBy("id").agg(F.hll_sketch_agg(F.col("id").cast("string"), lg_k).alias("sk"))
+    )
+    totals = []
+    for h in range(max_hops + 1):
+        if h > 0:
+            sent = sk.join(step, sk["id"] == step["src"]).select(F.col("dst").alias("id"), "sk")
+            sk = cut_lineage(
+                sk.unionByName(sent).groupBy("id").agg(F.hll_union_agg("sk", True).alias("sk"))
+            )
+        est = sk.join(tgt, "id", "left_semi").agg(F.sum(F.hll_sketch_estimate("sk"))).first()[0]
+        totals.append(max(float(est or 0.0), totals[-1] if totals else 0.0))
+    return totals
