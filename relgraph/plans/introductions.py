@@ -403,3 +403,150 @@ def all_shortest_staff_key_chains(
         edges, net.sources.select("id"), net.targets.select("id"),
         max_hops=max_hops, props=("rel", "strength"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what some of the queries above return. Tests compare the two.
+
+_USABLE_TIES_SQL = """
+n AS (SELECT DISTINCT id, name, type, priority FROM intro_nodes),
+u AS (SELECT src, dst, rel, strength FROM intro_ties
+      WHERE strength IS NOT NULL AND src <> dst
+        AND src IN (SELECT id FROM n) AND dst IN (SELECT id FROM n)),
+e AS (SELECT src, dst, strength FROM u UNION ALL SELECT dst, src, strength FROM u),
+sc AS (SELECT src, dst, CAST(min(strength) AS DOUBLE) AS cost FROM e GROUP BY src, dst),
+srcs AS (SELECT id FROM n WHERE type = 'STAFF'),
+tgts AS (SELECT id FROM n WHERE type = 'CUSTOMER' AND priority = 'KEY')"""
+
+INTRO_TIE_CENSUS_SQL = """
+WITH n AS (SELECT DISTINCT id, type FROM intro_nodes)
+SELECT t.rel, s.type AS src_type, d.type AS dst_type, count(*) AS ties,
+       count(*) FILTER (WHERE t.strength IS NULL) AS missing_cost
+FROM intro_ties t LEFT JOIN n s ON t.src = s.id LEFT JOIN n d ON t.dst = d.id
+GROUP BY ALL
+"""
+
+INTRO_ANCHORS_SQL = f"""
+WITH {_USABLE_TIES_SQL}
+SELECT id, name, 'source' AS role FROM n WHERE type = 'STAFF'
+UNION ALL
+SELECT id, name, 'target' FROM n WHERE type = 'CUSTOMER' AND priority = 'KEY'
+"""
+
+CHEAPEST_NEIGHBOUR_SQL = f"""
+WITH {_USABLE_TIES_SQL}
+SELECT src AS id, dst AS neighbour, strength AS cost FROM e
+QUALIFY row_number() OVER (PARTITION BY src ORDER BY strength, dst) = 1
+"""
+
+INTRO_NODE_DEGREES_SQL = f"""
+WITH {_USABLE_TIES_SQL},
+d AS (SELECT src AS id, count(DISTINCT dst) AS neighbours, count(*) AS ties FROM e GROUP BY src)
+SELECT n.id, n.type, coalesce(d.neighbours, 0) AS neighbours, coalesce(d.ties, 0) AS ties
+FROM n LEFT JOIN d USING (id)
+"""
+
+DIRECT_INTRODUCERS_SQL = f"""
+WITH {_USABLE_TIES_SQL}
+SELECT a.src AS source, b.dst AS target, a.dst AS introducer, n.name AS introducer_name,
+       n.type AS introducer_type, a.cost + b.cost AS cost
+FROM sc a JOIN sc b ON a.dst = b.src JOIN n ON n.id = a.dst
+WHERE a.src IN (SELECT id FROM srcs) AND b.dst IN (SELECT id FROM tgts)
+  AND NOT EXISTS (SELECT 1 FROM sc x WHERE x.src = a.src AND x.dst = b.dst)
+"""
+
+
+def _hop_levels_sql(max_hops: int) -> str:
+    """Breadth-first levels from every source, one materialised CTE per level."""
+    parts = ["l0 AS MATERIALIZED (SELECT id AS source, id, [id] AS path FROM srcs)"]
+    for h in range(1, max_hops + 1):
+        seen = " UNION ALL ".join(f"SELECT source, id FROM l{k}" for k in range(max(0, h - 2), h))
+        parts.append(
+            f"l{h} AS MATERIALIZED (SELECT l.source, st.dst AS id, min(list_append(l.path, st.dst)) AS path "
+            f"FROM l{h - 1} l JOIN sc st ON l.id = st.src "
+            f"WHERE (l.source, st.dst) NOT IN ({seen}) GROUP BY l.source, st.dst)"
+        )
+    found = " UNION ALL ".join(
+        f"SELECT source, id, CAST({h} AS BIGINT) AS hops, path FROM l{h}" for h in range(max_hops + 1)
+    )
+    return ",\n".join(parts) + f",\nfound AS ({found})"
+
+
+def _cost_rounds_sql(max_hops: int, seeds: str) -> str:
+    """Hop-bounded cheapest paths: one materialised CTE per round."""
+    parts = [f"b0 AS MATERIALIZED (SELECT id AS source, id, {{'c': 0.0::DOUBLE, 'h': 0::BIGINT, 'p': [id]}} AS b FROM {seeds})"]
+    for h in range(1, max_hops + 1):
+        parts.append(
+            f"b{h} AS MATERIALIZED (SELECT source, id, min(b) AS b FROM ("
+            f"SELECT source, id, b FROM b{h - 1} UNION ALL "
+            f"SELECT x.source, st.dst, {{'c': x.b.c + st.cost, 'h': x.b.h + 1, 'p': list_append(x.b.p, st.dst)}} "
+            f"FROM b{h - 1} x JOIN sc st ON x.id = st.src) GROUP BY source, id)"
+        )
+    return ",\n".join(parts)
+
+
+PAIRWISE_HOP_PATHS_SQL = f"""
+WITH {_USABLE_TIES_SQL},
+{_hop_levels_sql(MAX_HOPS)}
+SELECT s.id AS source, t.id AS target, f.hops, f.path
+FROM srcs s CROSS JOIN tgts t LEFT JOIN found f ON f.source = s.id AND f.id = t.id
+"""
+
+STAFF_REACH_PROFILE_SQL = f"""
+WITH {_USABLE_TIES_SQL},
+{_hop_levels_sql(MAX_HOPS)}
+SELECT source, hops, count(*) AS targets FROM found
+WHERE id IN (SELECT id FROM tgts) AND hops >= 1 GROUP BY source, hops
+"""
+
+UNCOVERED_KEY_CUSTOMERS_SQL = f"""
+WITH {_USABLE_TIES_SQL},
+{_hop_levels_sql(MAX_HOPS)}
+SELECT id, name FROM n WHERE id IN (SELECT id FROM tgts) AND id NOT IN (SELECT id FROM found)
+"""
+
+WEIGHTED_DISTANCES_SQL = f"""
+WITH {_USABLE_TIES_SQL},
+one AS (SELECT min(id) AS id FROM srcs),
+{_cost_rounds_sql(MAX_HOPS, "one")}
+SELECT n.id, n.name, n.type, coalesce(b.b.c, 'infinity'::DOUBLE) AS dist
+FROM n LEFT JOIN b{MAX_HOPS} b ON b.id = n.id
+"""
+
+WEIGHTED_PATHS_SQL = f"""
+WITH {_USABLE_TIES_SQL},
+one AS (SELECT min(id) AS id FROM srcs),
+{_cost_rounds_sql(MAX_HOPS, "one")}
+SELECT n.id, n.name, n.type, b.b.c AS total_strength, b.b.p AS path
+FROM b{MAX_HOPS} b JOIN n ON b.id = n.id
+"""
+
+WARM_SHORT_DIVERGENCE_SQL = f"""
+WITH {_USABLE_TIES_SQL},
+{_hop_levels_sql(MAX_HOPS)},
+{_cost_rounds_sql(MAX_HOPS, "srcs")},
+hop AS (SELECT f.source, f.id AS target, f.hops, f.path FROM found f WHERE f.id IN (SELECT id FROM tgts)),
+warm AS (SELECT source, id AS target, b.h AS warm_hops, b.p AS warm_path, b.c AS warm_cost
+         FROM b{MAX_HOPS} WHERE id IN (SELECT id FROM tgts)),
+hc AS (SELECT h.source, h.target, sum(st.cost) AS hop_cost
+       FROM hop h, range(1, CAST(h.hops AS BIGINT) + 1) r(i)
+       JOIN sc st ON st.src = h.path[r.i] AND st.dst = h.path[r.i + 1]
+       GROUP BY h.source, h.target)
+SELECT h.source, h.target, h.hops, h.path AS hop_path, hc.hop_cost, w.warm_hops, w.warm_path, w.warm_cost
+FROM hop h JOIN warm w USING (source, target) JOIN hc USING (source, target)
+WHERE h.path <> w.warm_path
+"""
+
+KEY_CUSTOMER_COVERAGE_SQL = f"""
+WITH {_USABLE_TIES_SQL},
+{_hop_levels_sql(MAX_HOPS)},
+{_cost_rounds_sql(MAX_HOPS, "srcs")},
+r AS (SELECT id AS target, count(*) AS staff_reach, min(hops) AS min_hops FROM found
+      WHERE id IN (SELECT id FROM tgts) GROUP BY id),
+w AS (SELECT id AS target, min({{'c': b.c, 'h': b.h, 's': source}}) AS m FROM b{MAX_HOPS}
+      WHERE id IN (SELECT id FROM tgts) GROUP BY id)
+SELECT t.id AS target, coalesce(r.staff_reach, 0) AS staff_reach, r.min_hops,
+       w.m.c AS min_cost, w.m.s AS best_staff
+FROM tgts t LEFT JOIN r ON r.target = t.id LEFT JOIN w ON w.target = t.id
+"""

@@ -376,3 +376,116 @@ def org_graph_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the organisation graph into a store and count relationships per type pair."""
     rels = store_org_graph(spark, data_dir, work_path(spark, "org-store"))
     return rels.groupBy("src_type", "dst_type").agg(F.count("*").alias("relationships"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what some of the queries above return. Tests compare the two.
+
+_ORG_GRAPH_SQL = """
+v AS (SELECT 'S:' || CAST(staff_id AS VARCHAR) AS id, name, 'Staff' AS node_type, department AS "group"
+      FROM staff
+      UNION ALL
+      SELECT 'C:' || CAST(customer_id AS VARCHAR), name, 'Customer', segment FROM accounts),
+te AS (SELECT CASE src_type WHEN 'Staff' THEN 'S:' ELSE 'C:' END || CAST(src_id AS VARCHAR) AS src,
+              CASE dst_type WHEN 'Staff' THEN 'S:' ELSE 'C:' END || CAST(dst_id AS VARCHAR) AS dst,
+              rel_type, strength
+       FROM connections
+       WHERE src_type IN ('Staff', 'Customer') AND dst_type IN ('Staff', 'Customer')),
+ties AS (SELECT * FROM te WHERE src IN (SELECT id FROM v) AND dst IN (SELECT id FROM v)),
+sc AS (SELECT DISTINCT src, dst FROM (SELECT src, dst FROM ties UNION ALL SELECT dst, src FROM ties)),
+srcs AS (SELECT 'S:' || CAST(staff_id AS VARCHAR) AS id FROM staff)"""
+
+
+def _org_levels_sql(max_hops: int) -> str:
+    parts = ["l0 AS MATERIALIZED (SELECT id AS source, id, [id] AS path FROM srcs)"]
+    for h in range(1, max_hops + 1):
+        seen = " UNION ALL ".join(f"SELECT source, id FROM l{k}" for k in range(max(0, h - 2), h))
+        parts.append(
+            f"l{h} AS MATERIALIZED (SELECT l.source, st.dst AS id, min(list_append(l.path, st.dst)) AS path "
+            f"FROM l{h - 1} l JOIN sc st ON l.id = st.src "
+            f"WHERE (l.source, st.dst) NOT IN ({seen}) GROUP BY l.source, st.dst)"
+        )
+    found = " UNION ALL ".join(
+        f"SELECT source, id, CAST({h} AS BIGINT) AS hops, path FROM l{h}" for h in range(max_hops + 1)
+    )
+    return ",\n".join(parts) + f",\nfound AS ({found})"
+
+
+CONNECTION_TYPE_CENSUS_SQL = """
+SELECT src_type, dst_type, rel_type, count(*) AS count FROM connections GROUP BY ALL
+"""
+
+ORG_TYPED_VERTICES_SQL = f"""
+WITH {_ORG_GRAPH_SQL}
+SELECT id, name, node_type, "group" FROM v
+"""
+
+ORG_TYPED_EDGES_SQL = f"""
+WITH {_ORG_GRAPH_SQL}
+SELECT src, dst, rel_type, strength FROM te
+"""
+
+ORG_UNDIRECTED_EDGES_SQL = f"""
+WITH {_ORG_GRAPH_SQL}
+SELECT DISTINCT * FROM (SELECT src, dst, rel_type, strength FROM te
+                        UNION ALL SELECT dst, src, rel_type, strength FROM te)
+"""
+
+CONNECTION_QUARANTINE_SQL = f"""
+WITH {_ORG_GRAPH_SQL}
+SELECT src_id, src_type, dst_id, dst_type, rel_type, strength,
+       CASE WHEN src_type NOT IN ('Staff', 'Customer') OR dst_type NOT IN ('Staff', 'Customer')
+            THEN 'unknown_type' ELSE 'unknown_endpoint' END AS reason
+FROM connections c
+WHERE src_type NOT IN ('Staff', 'Customer') OR dst_type NOT IN ('Staff', 'Customer')
+   OR (CASE src_type WHEN 'Staff' THEN 'S:' ELSE 'C:' END || CAST(src_id AS VARCHAR)) NOT IN (SELECT id FROM v)
+   OR (CASE dst_type WHEN 'Staff' THEN 'S:' ELSE 'C:' END || CAST(dst_id AS VARCHAR)) NOT IN (SELECT id FROM v)
+"""
+
+UNCONNECTED_STAFF_ACCOUNT_PAIRS_SQL = f"""
+WITH {_ORG_GRAPH_SQL}
+SELECT s.staff_id, a.customer_id FROM staff s CROSS JOIN accounts a
+WHERE ('S:' || CAST(s.staff_id AS VARCHAR), 'C:' || CAST(a.customer_id AS VARCHAR))
+      NOT IN (SELECT src, dst FROM sc)
+"""
+
+KEY_ACCOUNT_HOP_PATHS_SQL = f"""
+WITH {_ORG_GRAPH_SQL},
+{_org_levels_sql(MAX_HOPS)}
+SELECT s.staff_id, a.customer_id, f.hops, f.path
+FROM staff s CROSS JOIN (SELECT customer_id FROM accounts WHERE priority = 'KEY') a
+LEFT JOIN found f ON f.source = 'S:' || CAST(s.staff_id AS VARCHAR)
+                 AND f.id = 'C:' || CAST(a.customer_id AS VARCHAR)
+"""
+
+INTRO_HOP_HISTOGRAM_SQL = f"""
+WITH {_ORG_GRAPH_SQL},
+{_org_levels_sql(MAX_HOPS)}
+SELECT hops, count(*) AS pairs FROM found WHERE id LIKE 'C:%' AND hops >= 2 GROUP BY hops
+"""
+
+DEPARTMENT_SEGMENT_REACH_SQL = f"""
+WITH {_ORG_GRAPH_SQL},
+{_org_levels_sql(MAX_HOPS)}
+SELECT s.department, a.segment, count(*) AS pairs, min(f.hops) AS min_hops, avg(f.hops) AS avg_hops
+FROM found f
+JOIN staff s ON f.source = 'S:' || CAST(s.staff_id AS VARCHAR)
+JOIN accounts a ON f.id = 'C:' || CAST(a.customer_id AS VARCHAR)
+WHERE f.hops >= 2
+GROUP BY s.department, a.segment
+"""
+
+INTRODUCTION_PATHS_REPORT_SQL = f"""
+WITH {_ORG_GRAPH_SQL},
+{_org_levels_sql(MAX_HOPS)},
+lab AS (SELECT id, node_type || ':' || coalesce(name, '?') AS label FROM v)
+SELECT s.staff_id, s.name AS staff_name, s.department, a.customer_id, a.name AS customer_name,
+       a.segment, f.hops,
+       (SELECT list(l.label ORDER BY i) FROM range(1, len(f.path) + 1) r(i)
+        JOIN lab l ON l.id = f.path[r.i]) AS path_nodes
+FROM found f
+JOIN staff s ON f.source = 'S:' || CAST(s.staff_id AS VARCHAR)
+JOIN accounts a ON f.id = 'C:' || CAST(a.customer_id AS VARCHAR)
+WHERE f.hops >= 2
+"""

@@ -318,3 +318,108 @@ def friendship_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.select("src_id", "dst_id", "since", "weight", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what some of the queries above return. Tests compare the two.
+
+_SOCIAL_GRAPH_SQL = """
+m AS (SELECT DISTINCT id, name, age, city FROM members),
+e AS (SELECT DISTINCT src_id AS src, dst_id AS dst FROM friendships
+      WHERE src_id <> dst_id AND src_id IN (SELECT id FROM m) AND dst_id IN (SELECT id FROM m))"""
+
+
+def _pagerank_rounds_sql(iterations: int = 15, reset: float = 0.15) -> str:
+    parts = [
+        "od AS (SELECT src, count(*) AS n FROM e GROUP BY src)",
+        "r0 AS MATERIALIZED (SELECT id, 1.0::DOUBLE AS r FROM m)",
+    ]
+    for i in range(1, iterations + 1):
+        parts.append(
+            f"r{i} AS MATERIALIZED (SELECT m.id, {reset} + {1 - reset} * coalesce(s.s, 0.0) AS r FROM m "
+            f"LEFT JOIN (SELECT e.dst AS id, sum(p.r / od.n) AS s FROM e JOIN od ON e.src = od.src "
+            f"JOIN r{i - 1} p ON p.id = e.src GROUP BY e.dst) s ON s.id = m.id)"
+        )
+    parts.append(
+        f"pr AS (SELECT id, round(r * (SELECT count(*) FROM m) / (SELECT sum(r) FROM r{iterations}), 5) "
+        f"AS pagerank FROM r{iterations})"
+    )
+    return ",\n".join(parts)
+
+
+MEMBERS_BY_CITY_SQL = """
+SELECT city, count(*) AS user_count FROM (SELECT DISTINCT * FROM members) GROUP BY city
+"""
+
+FRIENDSHIP_WEIGHT_STATS_SQL = """
+SELECT min(weight) AS min_w, max(weight) AS max_w, avg(weight) AS avg_w FROM friendships
+"""
+
+TOP_FRIENDSHIP_SOURCE_CITIES_SQL = f"""
+WITH {_SOCIAL_GRAPH_SQL}
+SELECT m.city, count(*) AS outgoing_friendships FROM e JOIN m ON e.src = m.id
+GROUP BY m.city ORDER BY outgoing_friendships DESC, m.city ASC NULLS LAST LIMIT 5
+"""
+
+SOCIAL_GRAPH_SIZE_SQL = f"""
+WITH {_SOCIAL_GRAPH_SQL}
+SELECT (SELECT count(*) FROM members) AS member_rows,
+       (SELECT count(*) FROM friendships) AS friendship_rows,
+       (SELECT count(DISTINCT id) FROM members) AS vertices,
+       (SELECT count(*) FROM e) AS edges,
+       (SELECT count(*) FROM friendships WHERE src_id = dst_id
+           OR src_id NOT IN (SELECT id FROM m) OR dst_id NOT IN (SELECT id FROM m)) AS dropped_edge_rows
+"""
+
+MEMBER_IN_DEGREES_SQL = f"""
+WITH {_SOCIAL_GRAPH_SQL}
+SELECT dst AS id, count(*) AS in_degree FROM e GROUP BY dst
+"""
+
+MEMBER_OUT_DEGREES_SQL = f"""
+WITH {_SOCIAL_GRAPH_SQL}
+SELECT src AS id, count(*) AS out_degree FROM e GROUP BY src
+"""
+
+FRIENDSHIP_QUARANTINE_SQL = """
+SELECT src_id, dst_id, since, weight,
+       CASE WHEN src_id = dst_id THEN 'self_loop' ELSE 'unknown_member' END AS reason
+FROM friendships
+WHERE src_id = dst_id
+   OR src_id NOT IN (SELECT id FROM members) OR dst_id NOT IN (SELECT id FROM members)
+"""
+
+MEMBER_TRIANGLES_SQL = f"""
+WITH {_SOCIAL_GRAPH_SQL},
+u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM e),
+t AS (SELECT x.a, x.b, y.b AS c FROM u x JOIN u y ON x.a = y.a AND x.b < y.b
+      JOIN u z ON z.a = x.b AND z.b = y.b),
+k AS (SELECT v AS id, count(*) AS n FROM (SELECT a AS v FROM t UNION ALL SELECT b FROM t
+                                          UNION ALL SELECT c FROM t) GROUP BY v)
+SELECT m.id, m.name, m.city, coalesce(k.n, 0) AS triangles FROM m LEFT JOIN k USING (id)
+"""
+
+MEMBER_PAGERANK_SQL = f"""
+WITH {_SOCIAL_GRAPH_SQL},
+{_pagerank_rounds_sql()}
+SELECT m.id, m.name, m.city, pr.pagerank FROM m JOIN pr USING (id)
+"""
+
+CITY_INFLUENCE_SQL = f"""
+WITH {_SOCIAL_GRAPH_SQL},
+{_pagerank_rounds_sql()},
+x AS (SELECT m.id, m.city, pr.pagerank FROM m JOIN pr USING (id))
+SELECT city, count(*) AS members, sum(pagerank) AS total_pagerank,
+       arg_max(id, (pagerank, -id)) AS top_member, max(pagerank) AS top_pagerank
+FROM x GROUP BY city
+"""
+
+MEMBER_UPSERT_SQL = """
+WITH w AS (SELECT id, name, age, city FROM member_updates
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_no DESC, changed_at DESC,
+                   name ASC NULLS FIRST, age ASC NULLS FIRST, city ASC NULLS FIRST) = 1)
+SELECT * FROM w
+UNION ALL
+SELECT DISTINCT id, name, age, city FROM members WHERE id NOT IN (SELECT id FROM w)
+"""
