@@ -10,7 +10,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,13 +44,9 @@ def work_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint and return the new frame.
 
-    The frame is persisted first so that writing the checkpoint does not
-    recompute it, then released once the checkpoint files serve the reads.
+    An eager checkpoint computes the frame once and writes it to the shared
+    checkpoint folder in the same job; later reads come from those files,
+    keep the frame's partitioning, and survive the loss of an executor.
     """
     checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-    return out
+    return df.checkpoint(eager=True)
