@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relgraph.operators.skew import SaltedSide
 from relgraph.runtime import cut_lineage
 
 
@@ -65,7 +66,7 @@ def hop_paths(
     ``symmetric`` declares that every edge has its reverse, which lets each
     level be checked against the last two levels only.
     """
-    step = cut_lineage(_steps(edges, backward))
+    step = SaltedSide(cut_lineage(_steps(edges, backward)), "_from", ["_to"])
     start = _seeds(seeds).select("seed", "id", F.lit(0).cast("long").alias("hops"))
     if with_paths:
         start = start.withColumn("path", F.array("id"))
@@ -75,7 +76,7 @@ def hop_paths(
         cols = [F.col("seed"), F.col("_to").alias("id")]
         if with_paths:
             cols.append(_extend(F.col("path"), F.col("_to"), backward).alias("path"))
-        cand = level.join(step, level["id"] == step["_from"]).select(*cols)
+        cand = step.join(level, "id").select(*cols)
         seen_levels = levels[-2:] if symmetric else levels
         seen = reduce(DataFrame.unionByName, [lv.select("seed", "id") for lv in seen_levels])
         cand = cand.join(seen, ["seed", "id"], "left_anti")
@@ -108,7 +109,7 @@ def cheapest_paths(
     ``seed, id, cost, hops, path`` for every reached vertex, with the seed at
     cost 0. Ties: least cost, then fewest hops, then the smallest path.
     """
-    step = cut_lineage(_steps(edges, backward, cost))
+    step = SaltedSide(cut_lineage(_steps(edges, backward, cost)), "_from", ["_to"])
     fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
     if with_paths:
         fields.append(F.array("id").alias("path"))
@@ -122,7 +123,7 @@ def cheapest_paths(
         if with_paths:
             c_fields.append(_extend(F.col("b.path"), F.col("_to"), backward).alias("path"))
         cand = (
-            frontier.join(step, frontier["id"] == step["_from"])
+            step.join(frontier, "id")
             .select("seed", F.col("_to").alias("id"), F.struct(*c_fields).alias("c"))
             .groupBy("seed", "id")
             .agg(F.min("c").alias("c"))
@@ -152,7 +153,7 @@ def set_levels(
     ``start`` has ``id``. When ``stop_at`` (ids) is given, the search ends
     after the first level that contains one of them.
     """
-    step = cut_lineage(_steps(edges, False))
+    step = SaltedSide(cut_lineage(_steps(edges, False)), "_from", ["_to"])
     level = cut_lineage(start.select("id").where(F.col("id").isNotNull()).distinct()
                         .withColumn("d", F.lit(0).cast("long")))
     levels = [level]
@@ -163,7 +164,7 @@ def set_levels(
             break
         seen = reduce(DataFrame.unionByName, [lv.select("id") for lv in levels])
         nxt = (
-            level.join(step, level["id"] == step["_from"])
+            step.join(level, "id")
             .select(F.col("_to").alias("id")).distinct()
             .join(seen, "id", "left_anti")
             .withColumn("d", F.lit(h + 1).cast("long"))

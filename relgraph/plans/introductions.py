@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from relgraph.functions.paths import chain_text, hop_status, id_with_name, label_paths
 from relgraph.operators.components import connected_components
 from relgraph.operators.pairs import pair_grid
+from relgraph.operators.skew import SaltedSide
 from relgraph.operators.search import all_shortest_chains, cheapest_paths, hop_paths, set_levels
 from relgraph.runtime import cut_lineage, work_path
 from relgraph.sources.tables import read_table, write_parquet
@@ -378,8 +379,11 @@ def direct_introducers(spark: SparkSession, data_dir: str) -> DataFrame:
         net.targets.select(F.col("id").alias("dst")), "dst", "left_semi"
     ).select(F.col("src").alias("introducer"), F.col("dst").alias("target"), F.col("cost").alias("c2"))
     direct = steps.select(F.col("src").alias("source"), F.col("dst").alias("target"))
+    # An introducer tied to very many staff and customers is split by target.
     found = (
-        to_introducer.join(from_introducer, "introducer")
+        SaltedSide(from_introducer, "introducer", ["target"])
+        .join(to_introducer.withColumnRenamed("introducer", "_via"), "_via")
+        .drop("_via")
         .join(direct, ["source", "target"], "left_anti")
     )
     names = net.nodes.select(

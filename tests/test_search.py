@@ -165,3 +165,30 @@ def test_all_shortest_chains_counts_parallel_edges(spark):
         props=("rel", "strength"),
     ).collect()
     assert [(r.hops, r.path, r.rels) for r in both] == [(0, ["a"], [])]
+
+
+def test_hot_keys_are_split_without_changing_results(spark, data_root):
+    from relgraph.operators.skew import HOT_ROWS_CONF
+    from tests.oracle import duck, rows_of_spark, rows_of_sql
+
+    rng = random.Random(21)
+    names, edges = _random_graph(rng, 12, 30)
+    hub_edges = [("v00", n, 1.0) for n in names[1:]]
+    sym = edges + hub_edges
+    sym = sym + [(b, a, c) for a, b, c in sym]
+    adj = brute.adjacency(sym)
+    e = _edges(spark, sym)
+    seeds = spark.createDataFrame([(s,) for s in names[:4]], "id string")
+    spark.conf.set(HOT_ROWS_CONF, "3")
+    try:
+        got = {(r.seed, r.id): (r.cost, r.hops, r.path) for r in cheapest_paths(e, seeds).collect()}
+        got_hop = {(r.seed, r.id): (r.hops, r.path) for r in hop_paths(e, seeds, symmetric=True).collect()}
+        folder = f"{data_root}/sf0.001"
+        introducers = rows_of_spark(intro.direct_introducers(spark, folder))
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
+    want = {(s, t): v for s in names[:4] for t, v in brute.best_cost_paths(adj, s, 6).items()}
+    want_hop = {(s, t): v for s in names[:4] for t, v in brute.best_hop_paths(adj, s, 6).items()}
+    assert got == want
+    assert got_hop == want_hop
+    assert introducers == rows_of_sql(duck(folder), intro.DIRECT_INTRODUCERS_SQL)
