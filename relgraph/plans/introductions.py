@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from relgraph.functions.paths import chain_text, hop_status, id_with_name, label_paths
 from relgraph.operators.components import connected_components
+from relgraph.operators.kpaths import k_cheapest_simple_paths
 from relgraph.operators.pairs import pair_grid
 from relgraph.operators.skew import SaltedSide
 from relgraph.operators.search import all_shortest_chains, cheapest_paths, hop_paths, set_levels
@@ -409,6 +410,31 @@ def all_shortest_staff_key_chains(
     )
 
 
+
+WARM_CHAINS_K = 3
+
+
+def warm_chain_table(net: IntroNetwork, k: int = WARM_CHAINS_K) -> DataFrame:
+    """The k warmest simple chains of at most 6 ties for every reached staff / KEY pair."""
+    warm = cut_lineage(_search_from_smaller_side(net, weighted=True, with_paths=False))
+    return k_cheapest_simple_paths(
+        net.step_costs(), warm.select("source", "target"), warm.select("source", "target", "cost"),
+        k=k, max_hops=MAX_HOPS,
+    )
+
+
+def write_warm_chain_table(
+    spark: SparkSession, data_dir: str, out_path: str, k: int = WARM_CHAINS_K
+) -> DataFrame:
+    """Nightly refresh: replace the chains table at ``out_path`` and return it."""
+    write_parquet(warm_chain_table(load_network(spark, data_dir), k), out_path)
+    return spark.read.parquet(out_path)
+
+
+def warm_chain_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k (3) warmest distinct simple chains per staff / KEY customer pair, written as a table."""
+    return write_warm_chain_table(spark, data_dir, work_path(spark, "warm-chains"))
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the raw tables (registered as views under their names) that
 # states what some of the queries above return. Tests compare the two.
