@@ -73,7 +73,8 @@ def usable_ties(nodes: DataFrame, ties: DataFrame) -> DataFrame:
 
 
 def build_network(nodes: DataFrame, ties: DataFrame) -> IntroNetwork:
-    nodes = nodes.select("id", "name", "type", "priority").distinct()
+    # Rows sharing an id are copies, so deduplicating by id keeps column pruning intact.
+    nodes = nodes.select("id", "name", "type", "priority").dropDuplicates(["id"])
     usable = usable_ties(nodes, ties)
     edges = usable.unionByName(
         usable.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "rel", "strength")

@@ -47,7 +47,8 @@ def clean_edges(members: DataFrame, friendships: DataFrame) -> DataFrame:
 
 
 def build_social(members: DataFrame, friendships: DataFrame) -> SocialGraph:
-    members = members.distinct()
+    # Rows sharing an id are copies, so deduplicating by id keeps column pruning intact.
+    members = members.dropDuplicates(["id"])
     edges = (
         clean_edges(members, friendships)
         .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
@@ -110,7 +111,7 @@ def member_out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def members_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per city value as stored, largest first."""
-    members = read_table(spark, data_dir, "members").distinct()
+    members = read_table(spark, data_dir, "members").select("id", "city").distinct()
     return members.groupBy("city").agg(F.count("*").alias("user_count")).orderBy(
         F.col("user_count").desc(), F.col("city").asc_nulls_last()
     )
