@@ -231,3 +231,72 @@ def all_shortest_chains(
         )
         chains = cut_lineage(chains)
     return chains.select(F.lit(length).cast("long").alias("hops"), "path", *[p + "s" for p in props])
+
+
+def hop_and_cheapest_paths(
+    edges: DataFrame,
+    seeds: DataFrame,
+    cost: str = "cost",
+    max_hops: int = 6,
+    backward: bool = False,
+    with_paths: bool = True,
+) -> DataFrame:
+    """Both searches of :func:`hop_paths` and :func:`cheapest_paths` in one pass.
+
+    Each round joins the frontier with the edges once and carries two bests
+    per key: fewest hops (then smallest path) and least cost (then fewest
+    hops, then smallest path). A key is in the next frontier when it was
+    reached for the first time or its cost improved. Returns
+    ``seed, id, hops, hop_path, cost, cost_hops, cost_path`` (paths only with
+    ``with_paths``) for every reached vertex.
+    """
+    step = SaltedSide(cut_lineage(_steps(edges, backward, cost)), "_from", ["_to"])
+    h_fields = [F.lit(0).cast("long").alias("hops")]
+    c_fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
+    if with_paths:
+        h_fields.append(F.array("id").alias("path"))
+        c_fields.append(F.array("id").alias("path"))
+    best = cut_lineage(
+        _seeds(seeds).select(
+            "seed", "id", F.struct(*h_fields).alias("h"), F.struct(*c_fields).alias("c"),
+            F.lit(True).alias("_hnew"), F.lit(True).alias("_cnew"),
+        )
+    )
+    frontier = best
+    for _ in range(max_hops):
+        hc = [(F.col("h.hops") + 1).alias("hops")]
+        cc = [(F.col("c.cost") + F.col("_cost")).alias("cost"), (F.col("c.hops") + 1).alias("hops")]
+        if with_paths:
+            hc.append(_extend(F.col("h.path"), F.col("_to"), backward).alias("path"))
+            cc.append(_extend(F.col("c.path"), F.col("_to"), backward).alias("path"))
+        cand = (
+            step.join(frontier, "id")
+            .select(
+                "seed", F.col("_to").alias("id"),
+                F.when(F.col("_hnew"), F.struct(*hc)).alias("hc"),
+                F.when(F.col("_cnew"), F.struct(*cc)).alias("cc"),
+            )
+            .groupBy("seed", "id")
+            .agg(F.min("hc").alias("hc"), F.min("cc").alias("cc"))
+        )
+        reached = F.col("h").isNull() & F.col("hc").isNotNull()
+        cheaper = F.col("cc").isNotNull() & (F.col("c").isNull() | (F.col("cc") < F.col("c")))
+        merged = cut_lineage(
+            best.select("seed", "id", "h", "c").join(cand, ["seed", "id"], "full_outer").select(
+                "seed", "id",
+                F.when(reached, F.col("hc")).otherwise(F.col("h")).alias("h"),
+                F.when(cheaper, F.col("cc")).otherwise(F.col("c")).alias("c"),
+                reached.alias("_hnew"), cheaper.alias("_cnew"),
+            )
+        )
+        best = merged
+        frontier = merged.where(F.col("_hnew") | F.col("_cnew"))
+        if frontier.isEmpty():
+            break
+    out = [
+        F.col("seed"), F.col("id"), F.col("h.hops").alias("hops"),
+        F.col("c.cost").alias("cost"), F.col("c.hops").alias("cost_hops"),
+    ]
+    if with_paths:
+        out += [F.col("h.path").alias("hop_path"), F.col("c.path").alias("cost_path")]
+    return best.select(*out)

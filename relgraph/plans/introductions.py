@@ -19,7 +19,9 @@ from relgraph.operators.components import connected_components
 from relgraph.operators.kpaths import k_cheapest_simple_paths
 from relgraph.operators.pairs import pair_grid
 from relgraph.operators.skew import SaltedSide
-from relgraph.operators.search import all_shortest_chains, cheapest_paths, hop_paths, set_levels
+from relgraph.operators.search import (
+    all_shortest_chains, cheapest_paths, hop_and_cheapest_paths, hop_paths, set_levels,
+)
 from relgraph.runtime import cut_lineage, work_path
 from relgraph.sources.tables import read_table, write_parquet
 
@@ -88,19 +90,28 @@ def load_network(spark: SparkSession, data_dir: str) -> IntroNetwork:
     )
 
 
-def _search_from_smaller_side(net: IntroNetwork, weighted: bool, with_paths: bool) -> DataFrame:
+def _search_from_smaller_side(
+    net: IntroNetwork, weighted: bool | None, with_paths: bool
+) -> DataFrame:
     """Searches between all sources and all targets, started from the smaller set.
 
-    Returns ``source, target`` plus ``hops, path`` (hop search) or
-    ``cost, hops, path`` (cheapest search), one row per reached pair. A search
-    started at the targets walks ties backwards and prepends, so paths still
-    run from source to target and the tie rules are unchanged.
+    ``weighted`` False runs the fewest-hop search (``hops, path``), True the
+    cheapest search (``cost, hops, path``) and None both in one pass (``hops,
+    hop_path, cost, cost_hops, cost_path``). Returns ``source, target`` and
+    those columns, one row per reached pair. A search started at the targets
+    walks ties backwards and prepends, so paths still run from source to
+    target and the tie rules are unchanged.
     """
     sources = net.sources.select("id")
     targets = net.targets.select("id")
     backward = targets.count() < sources.count()
     seeds, ends = (targets, sources) if backward else (sources, targets)
-    if weighted:
+    if weighted is None:
+        found = hop_and_cheapest_paths(
+            net.step_costs(), seeds, cost="cost", max_hops=MAX_HOPS,
+            backward=backward, with_paths=with_paths,
+        )
+    elif weighted:
         found = cheapest_paths(
             net.step_costs(), seeds, cost="cost", max_hops=MAX_HOPS,
             backward=backward, with_paths=with_paths,
@@ -126,17 +137,10 @@ def _all_pairs(net: IntroNetwork) -> DataFrame:
 
 def _hop_and_warm(net: IntroNetwork) -> DataFrame:
     """Per source-target pair: fewest-hop chain and warmest chain (NULL if unreached)."""
-    hop = _search_from_smaller_side(net, weighted=False, with_paths=True).select(
-        "source", "target", "hops", F.col("path").alias("hop_path")
-    )
-    warm = _search_from_smaller_side(net, weighted=True, with_paths=True).select(
-        "source", "target", "cost", F.col("hops").alias("cost_hops"), F.col("path").alias("warm_path")
-    )
-    return (
-        _all_pairs(net)
-        .join(hop, ["source", "target"], "left")
-        .join(warm, ["source", "target"], "left")
+    both = _search_from_smaller_side(net, weighted=None, with_paths=True).select(
+        "source", "target", "hops", "hop_path", "cost", "cost_hops", F.col("cost_path").alias("warm_path")
     )
+    return _all_pairs(net).join(both, ["source", "target"], "left")
 
 
 # ---------------------------------------------------------------- queries
@@ -234,14 +238,11 @@ def path_cost(df: DataFrame, keys: list[str], path_col: str, steps: DataFrame, o
 def warm_short_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reached pairs whose warmest chain differs from their fewest-tie chain."""
     net = load_network(spark, data_dir)
-    hop = _search_from_smaller_side(net, weighted=False, with_paths=True).select(
-        "source", "target", "hops", F.col("path").alias("hop_path")
+    both = _search_from_smaller_side(net, weighted=None, with_paths=True).select(
+        "source", "target", "hops", "hop_path", F.col("cost_hops").alias("warm_hops"),
+        F.col("cost_path").alias("warm_path"), F.col("cost").alias("warm_cost"),
     )
-    warm = _search_from_smaller_side(net, weighted=True, with_paths=True).select(
-        "source", "target", F.col("hops").alias("warm_hops"),
-        F.col("path").alias("warm_path"), F.col("cost").alias("warm_cost"),
-    )
-    differ = hop.join(warm, ["source", "target"]).where(F.col("hop_path") != F.col("warm_path"))
+    differ = both.where(F.col("hop_path") != F.col("warm_path"))
     differ = path_cost(differ, ["source", "target"], "hop_path", net.step_costs(), "hop_cost")
     return differ.select(
         "source", "target", "hops", "hop_path", "hop_cost", "warm_hops", "warm_path", "warm_cost"
@@ -251,13 +252,12 @@ def warm_short_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_customer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per KEY customer: staff within 6 ties, fewest ties, least cost and best staff member."""
     net = load_network(spark, data_dir)
-    hop = _search_from_smaller_side(net, weighted=False, with_paths=False)
-    reach = hop.groupBy("target").agg(
+    both = cut_lineage(_search_from_smaller_side(net, weighted=None, with_paths=False))
+    reach = both.groupBy("target").agg(
         F.count("*").alias("staff_reach"), F.min("hops").alias("min_hops")
     )
-    warm = _search_from_smaller_side(net, weighted=True, with_paths=False)
-    best = warm.groupBy("target").agg(
-        F.min(F.struct("cost", "hops", "source")).alias("_b")
+    best = both.groupBy("target").agg(
+        F.min(F.struct("cost", F.col("cost_hops").alias("hops"), "source")).alias("_b")
     )
     return (
         net.targets.select(F.col("id").alias("target"))

@@ -192,3 +192,32 @@ def test_hot_keys_are_split_without_changing_results(spark, data_root):
     assert got == want
     assert got_hop == want_hop
     assert introducers == rows_of_sql(duck(folder), intro.DIRECT_INTRODUCERS_SQL)
+
+
+@pytest.mark.parametrize("seed", [41, 42])
+def test_fused_search_matches_both_searches(spark, seed):
+    from relgraph.operators.search import hop_and_cheapest_paths
+
+    rng = random.Random(seed)
+    names, edges = _random_graph(rng, 12, 24)
+    sym = edges + [(b, a, c) for a, b, c in edges]
+    adj = brute.adjacency(sym)
+    sources = rng.sample(names, 3)
+    e = _edges(spark, sym)
+    seeds = spark.createDataFrame([(s,) for s in sources], "id string")
+    for backward in (False, True):
+        got = {
+            (r.seed, r.id): ((r.hops, r.hop_path), (r.cost, r.cost_hops, r.cost_path))
+            for r in hop_and_cheapest_paths(e, seeds, backward=backward).collect()
+        }
+        want = {}
+        for s in sources:
+            for t in names:
+                # Forward paths run seed -> vertex; backward paths run vertex -> seed,
+                # which on a symmetric graph are the best paths from that vertex.
+                frm, to = (s, t) if not backward else (t, s)
+                hop = brute.best_hop_paths(adj, frm, 6).get(to)
+                warm = brute.best_cost_paths(adj, frm, 6).get(to)
+                if hop is not None:
+                    want[(s, t)] = (hop, warm)
+        assert got == want
