@@ -151,29 +151,38 @@ def set_levels(
     """Distance ``d`` of every vertex within ``max_hops`` of a vertex set.
 
     ``start`` has ``id``. When ``stop_at`` (ids) is given, the search ends
-    after the first level that contains one of them.
+    after the first level that contains one of them. Each level costs one
+    checkpoint and one small aggregate that answers both "is it empty" and
+    "does it touch a stop vertex".
     """
     step = SaltedSide(cut_lineage(_steps(edges, False)), "_from", ["_to"])
+    stops = None
+    if stop_at is not None:
+        stops = stop_at.select("id").distinct().withColumn("_stop", F.lit(True))
     level = cut_lineage(start.select("id").where(F.col("id").isNotNull()).distinct()
                         .withColumn("d", F.lit(0).cast("long")))
     levels = [level]
-    for h in range(0, max_hops + 1):
-        if stop_at is not None and not level.join(stop_at.select("id"), "id", "left_semi").isEmpty():
-            break
-        if h == max_hops:
-            break
+    for h in range(1, max_hops + 1):
         seen = reduce(DataFrame.unionByName, [lv.select("id") for lv in levels])
         nxt = (
             step.join(level, "id")
             .select(F.col("_to").alias("id")).distinct()
             .join(seen, "id", "left_anti")
-            .withColumn("d", F.lit(h + 1).cast("long"))
+            .withColumn("d", F.lit(h).cast("long"))
         )
+        if stops is not None:
+            nxt = nxt.join(stops, "id", "left")
         nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
+        stats = nxt.agg(
+            F.count("*").alias("n"),
+            (F.count("_stop") if stops is not None else F.lit(0)).alias("hits"),
+        ).first()
+        if stats["n"] == 0:
+            break
+        levels.append(nxt.select("id", "d"))
+        level = nxt.select("id", "d")
+        if stats["hits"]:
             break
-        levels.append(nxt)
-        level = nxt
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -229,7 +238,6 @@ def all_shortest_chains(
             F.concat("path", F.array("dst")).alias("path"),
             *[F.concat(p + "s", F.array(p)).alias(p + "s") for p in props],
         )
-        chains = cut_lineage(chains)
     return chains.select(F.lit(length).cast("long").alias("hops"), "path", *[p + "s" for p in props])
 
 
