@@ -25,13 +25,14 @@ def pagerank(
     """``id, pagerank`` for every vertex (unrounded)."""
     spark = vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"))
+    ids = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"), keep_partitioning=True)
     e = edges.select("src", "dst")
     out_deg = e.groupBy("src").agg(F.count("*").alias("_n"))
     weighted = cut_lineage(
         e.join(out_deg, "src")
         .select("src", "dst", (F.lit(1.0) / F.col("_n")).alias("_w"))
-        .repartition(parts, "src")
+        .repartition(parts, "src"),
+        keep_partitioning=True,
     )
     ranks = ids.select("id", F.lit(1.0).alias("rank"))
     for _ in range(iterations):
@@ -43,7 +44,8 @@ def pagerank(
         ranks = cut_lineage(
             ids.join(sums, "id", "left").select(
                 "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_s", F.lit(0.0))).alias("rank")
-            )
+            ),
+            keep_partitioning=True,
         )
     row = ranks.agg(F.sum("rank"), F.count("*")).first()
     total, count = row[0], row[1]

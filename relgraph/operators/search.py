@@ -37,6 +37,13 @@ def _steps(edges: DataFrame, backward: bool, cost: str | None = None) -> DataFra
     )
 
 
+def _step_table(edges: DataFrame, backward: bool, cost: str | None = None) -> SaltedSide:
+    """The step table, hash-partitioned by ``_from`` once and reused by every round."""
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = _steps(edges, backward, cost).repartition(parts, "_from")
+    return SaltedSide(cut_lineage(steps, keep_partitioning=True), "_from", ["_to"])
+
+
 def _extend(path: Column, vertex: Column, backward: bool) -> Column:
     return F.concat(F.array(vertex), path) if backward else F.concat(path, F.array(vertex))
 
@@ -66,7 +73,7 @@ def hop_paths(
     ``symmetric`` declares that every edge has its reverse, which lets each
     level be checked against the last two levels only.
     """
-    step = SaltedSide(cut_lineage(_steps(edges, backward)), "_from", ["_to"])
+    step = _step_table(edges, backward)
     start = _seeds(seeds).select("seed", "id", F.lit(0).cast("long").alias("hops"))
     if with_paths:
         start = start.withColumn("path", F.array("id"))
@@ -109,7 +116,7 @@ def cheapest_paths(
     ``seed, id, cost, hops, path`` for every reached vertex, with the seed at
     cost 0. Ties: least cost, then fewest hops, then the smallest path.
     """
-    step = SaltedSide(cut_lineage(_steps(edges, backward, cost)), "_from", ["_to"])
+    step = _step_table(edges, backward, cost)
     fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
     if with_paths:
         fields.append(F.array("id").alias("path"))
@@ -155,7 +162,7 @@ def set_levels(
     checkpoint and one small aggregate that answers both "is it empty" and
     "does it touch a stop vertex".
     """
-    step = SaltedSide(cut_lineage(_steps(edges, False)), "_from", ["_to"])
+    step = _step_table(edges, False)
     stops = None
     if stop_at is not None:
         stops = stop_at.select("id").distinct().withColumn("_stop", F.lit(True))
@@ -258,7 +265,7 @@ def hop_and_cheapest_paths(
     ``seed, id, hops, hop_path, cost, cost_hops, cost_path`` (paths only with
     ``with_paths``) for every reached vertex.
     """
-    step = SaltedSide(cut_lineage(_steps(edges, backward, cost)), "_from", ["_to"])
+    step = _step_table(edges, backward, cost)
     h_fields = [F.lit(0).cast("long").alias("hops")]
     c_fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
     if with_paths:

@@ -53,7 +53,8 @@ class SaltedSide:
             self.df = cut_lineage(
                 df.join(F.broadcast(self.hot), key, "left")
                 .withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int"))
-                .drop("_nb")
+                .drop("_nb"),
+                keep_partitioning=True,
             )
 
     def join(self, other: DataFrame, other_key: str, how: str = "inner") -> DataFrame:

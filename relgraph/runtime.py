@@ -41,12 +41,30 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/relgraph-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+AQE = "spark.sql.adaptive.enabled"
+
+
+def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint and return the new frame.
 
     An eager checkpoint computes the frame once and writes it to the shared
-    checkpoint folder in the same job; later reads come from those files,
-    keep the frame's partitioning, and survive the loss of an executor.
+    checkpoint folder in the same job; later reads come from those files and
+    survive the loss of an executor.
+
+    With ``keep_partitioning`` the frame's hash partitioning is recorded with
+    the checkpoint, so a later join or aggregate on the same keys reuses it
+    instead of shuffling the frame again (used for tables that every round of
+    an iteration joins, such as an edge table partitioned by source). An
+    adaptive plan does not report its final partitioning, so adaptive
+    execution is paused for this one action.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
+    previous = spark.conf.get(AQE, "true")
+    spark.conf.set(AQE, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(AQE, previous)
