@@ -417,10 +417,8 @@ WARM_CHAINS_K = 3
 
 def warm_chain_table(net: IntroNetwork, k: int = WARM_CHAINS_K) -> DataFrame:
     """The k warmest simple chains of at most 6 ties for every reached staff / KEY pair."""
-    warm = cut_lineage(_search_from_smaller_side(net, weighted=True, with_paths=False))
     return k_cheapest_simple_paths(
-        net.step_costs(), warm.select("source", "target"), warm.select("source", "target", "cost"),
-        k=k, max_hops=MAX_HOPS,
+        net.step_costs(), net.sources.select("id"), net.targets.select("id"), k=k, max_hops=MAX_HOPS
     )
 
 

@@ -28,17 +28,15 @@ def test_k_cheapest_match_brute_force(spark, seed, k):
     steps = spark.createDataFrame(sym, "src string, dst string, cost double")
     sources, targets = names[:3], names[-3:]
     want = {}
-    best = []
     for s in sources:
         for t in targets:
             top = _brute_k(adj, s, t, k, 6)
             if top:
                 want[(s, t)] = top
-                best.append((s, t, top[0][0]))
-    pairs = spark.createDataFrame([(s, t) for s in sources for t in targets], "source string, target string")
-    best_df = spark.createDataFrame(best, "source string, target string, cost double")
+    src_df = spark.createDataFrame([(s,) for s in sources], "id string")
+    tgt_df = spark.createDataFrame([(t,) for t in targets], "id string")
     got = {}
-    for r in k_cheapest_simple_paths(steps, pairs, best_df, k=k).orderBy("source", "target", "rank").collect():
+    for r in k_cheapest_simple_paths(steps, src_df, tgt_df, k=k).orderBy("source", "target", "rank").collect():
         got.setdefault((r.source, r.target), []).append((r.cost, r.hops, r.path))
         assert r.rank == len(got[(r.source, r.target)])
     assert got == want
