@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.operators.skew import SaltedSide
-from relgraph.runtime import cut_lineage
+from relgraph.runtime import cut_lineage, keep_partitions_for
 
 
 def _steps(edges: DataFrame, backward: bool, cost: str | None = None) -> DataFrame:
@@ -37,11 +37,18 @@ def _steps(edges: DataFrame, backward: bool, cost: str | None = None) -> DataFra
     )
 
 
-def _step_table(edges: DataFrame, backward: bool, cost: str | None = None) -> SaltedSide:
-    """The step table, hash-partitioned by ``_from`` once and reused by every round."""
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = _steps(edges, backward, cost).repartition(parts, "_from")
-    return SaltedSide(cut_lineage(steps, keep_partitioning=True), "_from", ["_to"])
+def _step_table(edges: DataFrame, backward: bool, cost: str | None = None) -> tuple[SaltedSide, bool]:
+    """The step table and whether rounds keep their tables hash-partitioned.
+
+    For large graphs the steps are partitioned by ``_from`` once and every
+    round reuses that layout; small graphs leave layout to adaptive execution.
+    """
+    steps = cut_lineage(_steps(edges, backward, cost))
+    keep = keep_partitions_for(steps)
+    if keep:
+        parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        steps = cut_lineage(steps.repartition(parts, "_from"), keep_partitioning=True)
+    return SaltedSide(steps, "_from", ["_to"], keep_partitioning=keep), keep
 
 
 def _extend(path: Column, vertex: Column, backward: bool) -> Column:
@@ -73,7 +80,7 @@ def hop_paths(
     ``symmetric`` declares that every edge has its reverse, which lets each
     level be checked against the last two levels only.
     """
-    step = _step_table(edges, backward)
+    step, _ = _step_table(edges, backward)
     start = _seeds(seeds).select("seed", "id", F.lit(0).cast("long").alias("hops"))
     if with_paths:
         start = start.withColumn("path", F.array("id"))
@@ -115,12 +122,23 @@ def cheapest_paths(
     non-negative; parallel edges keep their least cost. Returns
     ``seed, id, cost, hops, path`` for every reached vertex, with the seed at
     cost 0. Ties: least cost, then fewest hops, then the smallest path.
+
+    On large graphs the state stays hash-partitioned by ``(seed, id)`` across
+    rounds, so the new candidates are the only rows shuffled; a union with the
+    state plus a ``min`` per key merges them. A flag ordered after the path marks rows that
+    came from this round, so an equal candidate never counts as an improvement.
     """
-    step = _step_table(edges, backward, cost)
+    step, keep = _step_table(edges, backward, cost)
     fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
     if with_paths:
         fields.append(F.array("id").alias("path"))
-    best = cut_lineage(_seeds(seeds).select("seed", "id", F.struct(*fields).alias("b")))
+    names = ["cost", "hops"] + (["path"] if with_paths else [])
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best = cut_lineage(
+        _seeds(seeds).repartition(parts, "seed", "id")
+        .select("seed", "id", F.struct(*fields, F.lit(0).alias("new")).alias("b")),
+        keep_partitioning=keep,
+    )
     frontier = best
     for _ in range(max_hops):
         c_fields = [
@@ -131,19 +149,17 @@ def cheapest_paths(
             c_fields.append(_extend(F.col("b.path"), F.col("_to"), backward).alias("path"))
         cand = (
             step.join(frontier, "id")
-            .select("seed", F.col("_to").alias("id"), F.struct(*c_fields).alias("c"))
+            .select("seed", F.col("_to").alias("id"), F.struct(*c_fields, F.lit(1).alias("new")).alias("b"))
             .groupBy("seed", "id")
-            .agg(F.min("c").alias("c"))
+            .agg(F.min("b").alias("b"))
         )
-        better = F.col("c").isNotNull() & (F.col("b").isNull() | (F.col("c") < F.col("b")))
-        merged = best.join(cand, ["seed", "id"], "full_outer").select(
-            "seed", "id",
-            F.when(better, F.col("c")).otherwise(F.col("b")).alias("b"),
-            better.alias("_improved"),
+        old = best.select("seed", "id", F.struct(*[F.col("b." + n).alias(n) for n in names],
+                                                  F.lit(0).alias("new")).alias("b"))
+        best = cut_lineage(
+            old.unionByName(cand).groupBy("seed", "id").agg(F.min("b").alias("b")),
+            keep_partitioning=keep,
         )
-        merged = cut_lineage(merged)
-        best = merged.select("seed", "id", "b")
-        frontier = merged.where("_improved").select("seed", "id", "b")
+        frontier = best.where(F.col("b.new") == 1)
         if frontier.isEmpty():
             break
     out = [F.col("seed"), F.col("id"), F.col("b.cost").alias("cost"), F.col("b.hops").alias("hops")]
@@ -162,7 +178,7 @@ def set_levels(
     checkpoint and one small aggregate that answers both "is it empty" and
     "does it touch a stop vertex".
     """
-    step = _step_table(edges, False)
+    step, _ = _step_table(edges, False)
     stops = None
     if stop_at is not None:
         stops = stop_at.select("id").distinct().withColumn("_stop", F.lit(True))
@@ -261,21 +277,27 @@ def hop_and_cheapest_paths(
     Each round joins the frontier with the edges once and carries two bests
     per key: fewest hops (then smallest path) and least cost (then fewest
     hops, then smallest path). A key is in the next frontier when it was
-    reached for the first time or its cost improved. Returns
+    reached for the first time or its cost improved. The state is merged as in
+    :func:`cheapest_paths`, keeping its partitioning. Returns
     ``seed, id, hops, hop_path, cost, cost_hops, cost_path`` (paths only with
     ``with_paths``) for every reached vertex.
     """
-    step = _step_table(edges, backward, cost)
+    step, keep = _step_table(edges, backward, cost)
     h_fields = [F.lit(0).cast("long").alias("hops")]
     c_fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
     if with_paths:
         h_fields.append(F.array("id").alias("path"))
         c_fields.append(F.array("id").alias("path"))
+    h_names = ["hops"] + (["path"] if with_paths else [])
+    c_names = ["cost", "hops"] + (["path"] if with_paths else [])
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     best = cut_lineage(
-        _seeds(seeds).select(
-            "seed", "id", F.struct(*h_fields).alias("h"), F.struct(*c_fields).alias("c"),
-            F.lit(True).alias("_hnew"), F.lit(True).alias("_cnew"),
-        )
+        _seeds(seeds).repartition(parts, "seed", "id").select(
+            "seed", "id",
+            F.struct(*h_fields, F.lit(1).alias("new")).alias("h"),
+            F.struct(*c_fields, F.lit(1).alias("new")).alias("c"),
+        ),
+        keep_partitioning=keep,
     )
     frontier = best
     for _ in range(max_hops):
@@ -288,24 +310,22 @@ def hop_and_cheapest_paths(
             step.join(frontier, "id")
             .select(
                 "seed", F.col("_to").alias("id"),
-                F.when(F.col("_hnew"), F.struct(*hc)).alias("hc"),
-                F.when(F.col("_cnew"), F.struct(*cc)).alias("cc"),
+                F.when(F.col("h.new") == 1, F.struct(*hc, F.lit(1).alias("new"))).alias("h"),
+                F.when(F.col("c.new") == 1, F.struct(*cc, F.lit(1).alias("new"))).alias("c"),
             )
             .groupBy("seed", "id")
-            .agg(F.min("hc").alias("hc"), F.min("cc").alias("cc"))
+            .agg(F.min("h").alias("h"), F.min("c").alias("c"))
         )
-        reached = F.col("h").isNull() & F.col("hc").isNotNull()
-        cheaper = F.col("cc").isNotNull() & (F.col("c").isNull() | (F.col("cc") < F.col("c")))
-        merged = cut_lineage(
-            best.select("seed", "id", "h", "c").join(cand, ["seed", "id"], "full_outer").select(
-                "seed", "id",
-                F.when(reached, F.col("hc")).otherwise(F.col("h")).alias("h"),
-                F.when(cheaper, F.col("cc")).otherwise(F.col("c")).alias("c"),
-                reached.alias("_hnew"), cheaper.alias("_cnew"),
-            )
+        old = best.select(
+            "seed", "id",
+            F.struct(*[F.col("h." + n).alias(n) for n in h_names], F.lit(0).alias("new")).alias("h"),
+            F.struct(*[F.col("c." + n).alias(n) for n in c_names], F.lit(0).alias("new")).alias("c"),
+        )
+        best = cut_lineage(
+            old.unionByName(cand).groupBy("seed", "id").agg(F.min("h").alias("h"), F.min("c").alias("c")),
+            keep_partitioning=keep,
         )
-        best = merged
-        frontier = merged.where(F.col("_hnew") | F.col("_cnew"))
+        frontier = best.where((F.col("h.new") == 1) | (F.col("c.new") == 1))
         if frontier.isEmpty():
             break
     out = [

@@ -41,7 +41,10 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
 class SaltedSide:
     """The large side of a join on ``key``, with its hot keys split into buckets."""
 
-    def __init__(self, df: DataFrame, key: str, spread_by: list[str], hot_rows: int | None = None):
+    def __init__(
+        self, df: DataFrame, key: str, spread_by: list[str], hot_rows: int | None = None,
+        keep_partitioning: bool = False,
+    ):
         self.key = key
         hot_rows = hot_rows or hot_rows_setting(df)
         hot = cut_lineage(hot_keys(df, key, hot_rows))
@@ -54,7 +57,7 @@ class SaltedSide:
                 df.join(F.broadcast(self.hot), key, "left")
                 .withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int"))
                 .drop("_nb"),
-                keep_partitioning=True,
+                keep_partitioning=keep_partitioning,
             )
 
     def join(self, other: DataFrame, other_key: str, how: str = "inner") -> DataFrame:

@@ -42,6 +42,24 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 AQE = "spark.sql.adaptive.enabled"
+# Edge rows from which iterative operators keep their per-round tables
+# hash-partitioned (see cut_lineage); below it adaptive execution plans each
+# round on its own, which is faster for small tables.
+PARTITIONED_ROUNDS_CONF = "relgraph.partitionedRounds.minRows"
+DEFAULT_PARTITIONED_ROUNDS_ROWS = 20_000_000
+
+
+def keep_partitions_for(df: DataFrame) -> bool:
+    """Whether rounds over ``df`` (an edge table) should keep their partitioning.
+
+    Keeping partitions saves a shuffle of the state and of the edges in every
+    round but pauses adaptive execution for the round's checkpoint, which only
+    pays off once the tables are large.
+    """
+    threshold = int(df.sparkSession.conf.get(PARTITIONED_ROUNDS_CONF, str(DEFAULT_PARTITIONED_ROUNDS_ROWS)))
+    if threshold <= 0:
+        return True
+    return df.limit(threshold).count() >= threshold
 
 
 def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:

@@ -221,3 +221,31 @@ def test_fused_search_matches_both_searches(spark, seed):
                 if hop is not None:
                     want[(s, t)] = (hop, warm)
         assert got == want
+
+
+def test_partitioned_rounds_give_the_same_answers(spark):
+    from relgraph.operators.pagerank import pagerank
+    from relgraph.operators.search import hop_and_cheapest_paths
+    from relgraph.runtime import PARTITIONED_ROUNDS_CONF
+
+    rng = random.Random(51)
+    names, edges = _random_graph(rng, 12, 24)
+    sym = edges + [(b, a, c) for a, b, c in edges]
+    adj = brute.adjacency(sym)
+    e = _edges(spark, sym)
+    sources = names[:3]
+    seeds = spark.createDataFrame([(s,) for s in sources], "id string")
+    spark.conf.set(PARTITIONED_ROUNDS_CONF, "0")
+    try:
+        cost = {(r.seed, r.id): (r.cost, r.hops, r.path) for r in cheapest_paths(e, seeds).collect()}
+        fused = {(r.seed, r.id): (r.hops, r.hop_path) for r in hop_and_cheapest_paths(e, seeds).collect()}
+        ranks = {r.id: r.pagerank for r in pagerank(
+            spark.createDataFrame([(n,) for n in names], "id string"),
+            e.select("src", "dst").distinct(),
+        ).collect()}
+    finally:
+        spark.conf.unset(PARTITIONED_ROUNDS_CONF)
+    assert cost == {(s, t): v for s in sources for t, v in brute.best_cost_paths(adj, s, 6).items()}
+    assert fused == {(s, t): v for s in sources for t, v in brute.best_hop_paths(adj, s, 6).items()}
+    want = brute.pagerank(names, sorted({(a, b) for a, b, _ in sym}))
+    assert all(abs(ranks[k] - want[k]) < 1e-9 for k in want)
