@@ -37,13 +37,27 @@ def _steps(edges: DataFrame, backward: bool, cost: str | None = None) -> DataFra
     )
 
 
-def _step_table(edges: DataFrame, backward: bool, cost: str | None = None) -> tuple[SaltedSide, bool]:
+def _step_table(
+    edges: DataFrame,
+    backward: bool,
+    cost: str | None = None,
+    ends: DataFrame | None = None,
+    max_hops: int = 6,
+) -> tuple[SaltedSide, bool]:
     """The step table and whether rounds keep their tables hash-partitioned.
 
     For large graphs the steps are partitioned by ``_from`` once and every
     round reuses that layout; small graphs leave layout to adaptive execution.
+    With ``ends`` (ids) each step also carries ``_dto``, the number of steps
+    from its ``_to`` vertex to the nearest end; steps into vertices that
+    cannot reach an end within ``max_hops`` are dropped.
     """
-    steps = cut_lineage(_steps(edges, backward, cost))
+    steps = _steps(edges, backward, cost)
+    if ends is not None:
+        toward = steps.select(F.col("_to").alias("src"), F.col("_from").alias("dst"))
+        dist = set_levels(toward, ends, max_hops)
+        steps = steps.join(dist.select(F.col("id").alias("_to"), F.col("d").alias("_dto")), "_to")
+    steps = cut_lineage(steps)
     keep = keep_partitions_for(steps)
     if keep:
         parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -51,6 +65,13 @@ def _step_table(edges: DataFrame, backward: bool, cost: str | None = None) -> tu
     return SaltedSide(steps, "_from", ["_to"], keep_partitioning=keep), keep
 
 
+def _within_reach(hops: Column, max_hops: int, ends: DataFrame | None) -> Column:
+    """Keep a candidate only if it can still reach an end within the hop bound."""
+    if ends is None:
+        return F.lit(True)
+    return hops + F.col("_dto") <= max_hops
+
+
 def _extend(path: Column, vertex: Column, backward: bool) -> Column:
     return F.concat(F.array(vertex), path) if backward else F.concat(path, F.array(vertex))
 
@@ -68,6 +89,7 @@ def hop_paths(
     backward: bool = False,
     symmetric: bool = False,
     with_paths: bool = True,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """Breadth-first search from every seed; fewest hops, then smallest path.
 
@@ -78,9 +100,11 @@ def hop_paths(
     ``backward`` the search walks edges in reverse and paths are built by
     prepending, so they still read from the reached vertex to the seed.
     ``symmetric`` declares that every edge has its reverse, which lets each
-    level be checked against the last two levels only.
+    level be checked against the last two levels only. With ``ends`` (ids)
+    only paths that can still reach an end within ``max_hops`` are followed:
+    rows for the ends are exact, rows for other vertices may be missing.
     """
-    step, _ = _step_table(edges, backward)
+    step, _ = _step_table(edges, backward, ends=ends, max_hops=max_hops)
     start = _seeds(seeds).select("seed", "id", F.lit(0).cast("long").alias("hops"))
     if with_paths:
         start = start.withColumn("path", F.array("id"))
@@ -90,7 +114,7 @@ def hop_paths(
         cols = [F.col("seed"), F.col("_to").alias("id")]
         if with_paths:
             cols.append(_extend(F.col("path"), F.col("_to"), backward).alias("path"))
-        cand = step.join(level, "id").select(*cols)
+        cand = step.join(level, "id").where(_within_reach(F.lit(h), max_hops, ends)).select(*cols)
         seen_levels = levels[-2:] if symmetric else levels
         seen = reduce(DataFrame.unionByName, [lv.select("seed", "id") for lv in seen_levels])
         cand = cand.join(seen, ["seed", "id"], "left_anti")
@@ -113,6 +137,7 @@ def cheapest_paths(
     max_hops: int = 6,
     backward: bool = False,
     with_paths: bool = True,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """Least-cost paths of at most ``max_hops`` edges from every seed.
 
@@ -125,10 +150,12 @@ def cheapest_paths(
 
     On large graphs the state stays hash-partitioned by ``(seed, id)`` across
     rounds, so the new candidates are the only rows shuffled; a union with the
-    state plus a ``min`` per key merges them. A flag ordered after the path marks rows that
-    came from this round, so an equal candidate never counts as an improvement.
+    state plus a ``min`` per key merges them. A flag ordered after the path
+    marks rows that came from this round, so an equal candidate never counts
+    as an improvement. ``ends`` prunes as in :func:`hop_paths`: exact for the
+    ends only.
     """
-    step, keep = _step_table(edges, backward, cost)
+    step, keep = _step_table(edges, backward, cost, ends=ends, max_hops=max_hops)
     fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
     if with_paths:
         fields.append(F.array("id").alias("path"))
@@ -149,6 +176,7 @@ def cheapest_paths(
             c_fields.append(_extend(F.col("b.path"), F.col("_to"), backward).alias("path"))
         cand = (
             step.join(frontier, "id")
+            .where(_within_reach(F.col("b.hops") + 1, max_hops, ends))
             .select("seed", F.col("_to").alias("id"), F.struct(*c_fields, F.lit(1).alias("new")).alias("b"))
             .groupBy("seed", "id")
             .agg(F.min("b").alias("b"))
@@ -271,6 +299,7 @@ def hop_and_cheapest_paths(
     max_hops: int = 6,
     backward: bool = False,
     with_paths: bool = True,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """Both searches of :func:`hop_paths` and :func:`cheapest_paths` in one pass.
 
@@ -280,9 +309,10 @@ def hop_and_cheapest_paths(
     reached for the first time or its cost improved. The state is merged as in
     :func:`cheapest_paths`, keeping its partitioning. Returns
     ``seed, id, hops, hop_path, cost, cost_hops, cost_path`` (paths only with
-    ``with_paths``) for every reached vertex.
+    ``with_paths``) for every reached vertex. ``ends`` prunes as in
+    :func:`hop_paths`: exact for the ends only.
     """
-    step, keep = _step_table(edges, backward, cost)
+    step, keep = _step_table(edges, backward, cost, ends=ends, max_hops=max_hops)
     h_fields = [F.lit(0).cast("long").alias("hops")]
     c_fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
     if with_paths:
@@ -310,9 +340,16 @@ def hop_and_cheapest_paths(
             step.join(frontier, "id")
             .select(
                 "seed", F.col("_to").alias("id"),
-                F.when(F.col("h.new") == 1, F.struct(*hc, F.lit(1).alias("new"))).alias("h"),
-                F.when(F.col("c.new") == 1, F.struct(*cc, F.lit(1).alias("new"))).alias("c"),
+                F.when(
+                    (F.col("h.new") == 1) & _within_reach(F.col("h.hops") + 1, max_hops, ends),
+                    F.struct(*hc, F.lit(1).alias("new")),
+                ).alias("h"),
+                F.when(
+                    (F.col("c.new") == 1) & _within_reach(F.col("c.hops") + 1, max_hops, ends),
+                    F.struct(*cc, F.lit(1).alias("new")),
+                ).alias("c"),
             )
+            .where(F.col("h").isNotNull() | F.col("c").isNotNull())
             .groupBy("seed", "id")
             .agg(F.min("h").alias("h"), F.min("c").alias("c"))
         )

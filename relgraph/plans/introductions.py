@@ -109,17 +109,17 @@ def _search_from_smaller_side(
     if weighted is None:
         found = hop_and_cheapest_paths(
             net.step_costs(), seeds, cost="cost", max_hops=MAX_HOPS,
-            backward=backward, with_paths=with_paths,
+            backward=backward, with_paths=with_paths, ends=ends,
         )
     elif weighted:
         found = cheapest_paths(
             net.step_costs(), seeds, cost="cost", max_hops=MAX_HOPS,
-            backward=backward, with_paths=with_paths,
+            backward=backward, with_paths=with_paths, ends=ends,
         )
     else:
         found = hop_paths(
             net.edges, seeds, max_hops=MAX_HOPS, backward=backward,
-            symmetric=True, with_paths=with_paths,
+            symmetric=True, with_paths=with_paths, ends=ends,
         )
     found = found.join(ends, "id", "left_semi")
     src, tgt = ("id", "seed") if backward else ("seed", "id")

@@ -130,7 +130,7 @@ def staff_account_hops(net: OrgNetwork, key_only: bool, with_paths: bool = True)
     seeds, ends = (accounts, staff) if backward else (staff, accounts)
     found = hop_paths(
         net.undirected, seeds.select("id"), max_hops=MAX_HOPS,
-        backward=backward, symmetric=True, with_paths=with_paths,
+        backward=backward, symmetric=True, with_paths=with_paths, ends=ends.select("id"),
     )
     src, tgt = ("id", "seed") if backward else ("seed", "id")
     found = found.select(

@@ -249,3 +249,29 @@ def test_partitioned_rounds_give_the_same_answers(spark):
     assert fused == {(s, t): v for s in sources for t, v in brute.best_hop_paths(adj, s, 6).items()}
     want = brute.pagerank(names, sorted({(a, b) for a, b, _ in sym}))
     assert all(abs(ranks[k] - want[k]) < 1e-9 for k in want)
+
+
+@pytest.mark.parametrize("seed", [61, 62])
+def test_pruning_to_ends_keeps_end_rows_exact(spark, seed):
+    from relgraph.operators.search import hop_and_cheapest_paths
+
+    rng = random.Random(seed)
+    names, edges = _random_graph(rng, 14, 20)
+    sym = edges + [(b, a, c) for a, b, c in edges]
+    adj = brute.adjacency(sym)
+    e = _edges(spark, sym)
+    sources, ends = names[:3], names[-4:]
+    seeds = spark.createDataFrame([(s,) for s in sources], "id string")
+    end_df = spark.createDataFrame([(t,) for t in ends], "id string")
+    for bound in (3, 6):
+        hop = {(r.seed, r.id): (r.hops, r.path)
+               for r in hop_paths(e, seeds, bound, symmetric=True, ends=end_df).collect() if r.id in ends}
+        cost = {(r.seed, r.id): (r.cost, r.hops, r.path)
+                for r in cheapest_paths(e, seeds, max_hops=bound, ends=end_df).collect() if r.id in ends}
+        fused = {(r.seed, r.id): ((r.hops, r.hop_path), (r.cost, r.cost_hops, r.cost_path))
+                 for r in hop_and_cheapest_paths(e, seeds, max_hops=bound, ends=end_df).collect() if r.id in ends}
+        want_hop = {(s, t): v for s in sources for t, v in brute.best_hop_paths(adj, s, bound).items() if t in ends}
+        want_cost = {(s, t): v for s in sources for t, v in brute.best_cost_paths(adj, s, bound).items() if t in ends}
+        assert hop == want_hop
+        assert cost == want_cost
+        assert fused == {k: (want_hop[k], want_cost[k]) for k in want_hop}
