@@ -90,7 +90,7 @@ def load_network(spark: SparkSession, data_dir: str) -> IntroNetwork:
     )
 
 
-def _search_from_smaller_side(
+def anchor_pair_search(
     net: IntroNetwork, weighted: bool | None, with_paths: bool
 ) -> DataFrame:
     """Searches between all sources and all targets, started from the smaller set.
@@ -137,7 +137,7 @@ def _all_pairs(net: IntroNetwork) -> DataFrame:
 
 def _hop_and_warm(net: IntroNetwork) -> DataFrame:
     """Per source-target pair: fewest-hop chain and warmest chain (NULL if unreached)."""
-    both = _search_from_smaller_side(net, weighted=None, with_paths=True).select(
+    both = anchor_pair_search(net, weighted=None, with_paths=True).select(
         "source", "target", "hops", "hop_path", "cost", "cost_hops", F.col("cost_path").alias("warm_path")
     )
     return _all_pairs(net).join(both, ["source", "target"], "left")
@@ -157,7 +157,7 @@ def intro_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairwise_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest-tie chain (then smallest id list) for every staff / KEY customer pair."""
     net = load_network(spark, data_dir)
-    found = _search_from_smaller_side(net, weighted=False, with_paths=True)
+    found = anchor_pair_search(net, weighted=False, with_paths=True)
     pairs = pair_grid(
         net.sources.select(F.col("id").alias("source")),
         net.targets.select(F.col("id").alias("target")),
@@ -238,7 +238,7 @@ def path_cost(df: DataFrame, keys: list[str], path_col: str, steps: DataFrame, o
 def warm_short_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reached pairs whose warmest chain differs from their fewest-tie chain."""
     net = load_network(spark, data_dir)
-    both = _search_from_smaller_side(net, weighted=None, with_paths=True).select(
+    both = anchor_pair_search(net, weighted=None, with_paths=True).select(
         "source", "target", "hops", "hop_path", F.col("cost_hops").alias("warm_hops"),
         F.col("cost_path").alias("warm_path"), F.col("cost").alias("warm_cost"),
     )
@@ -252,7 +252,7 @@ def warm_short_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_customer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per KEY customer: staff within 6 ties, fewest ties, least cost and best staff member."""
     net = load_network(spark, data_dir)
-    both = cut_lineage(_search_from_smaller_side(net, weighted=None, with_paths=False))
+    both = cut_lineage(anchor_pair_search(net, weighted=None, with_paths=False))
     reach = both.groupBy("target").agg(
         F.count("*").alias("staff_reach"), F.min("hops").alias("min_hops")
     )
@@ -283,7 +283,7 @@ def uncovered_key_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_reach_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staff node and distance 1..6: how many KEY customers lie exactly that far."""
     net = load_network(spark, data_dir)
-    hop = _search_from_smaller_side(net, weighted=False, with_paths=False)
+    hop = anchor_pair_search(net, weighted=False, with_paths=False)
     return (
         hop.where(F.col("hops") >= 1)
         .groupBy("source", "hops")
@@ -294,7 +294,7 @@ def staff_reach_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def connector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner nodes of the warmest staff-to-KEY chains, by how many chains use them."""
     net = load_network(spark, data_dir)
-    warm = _search_from_smaller_side(net, weighted=True, with_paths=True)
+    warm = anchor_pair_search(net, weighted=True, with_paths=True)
     inner = warm.where(F.size("path") > 2).select(
         F.explode(F.slice("path", 2, F.size("path") - 2)).alias("id")
     )
