@@ -44,52 +44,47 @@ BASE = Policy("base", ("few_words", "repeated_phrases"))
 PROSE = Policy("prose-1", tuple(RULES))
 
 
-def repeated_words(words: Column) -> Column:
-    """Number of words within three-word runs that occur more than once in ``words``.
+def repeated_words(df: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: words within three-word runs that occur more than once in ``words``.
 
     The hashes of all runs are sorted with their places, so equal runs stand
     side by side. The places of those with an equal neighbour are sorted again,
-    and each covers the words up to the next one, three at most.
+    and each covers the words up to the next one, three at most. Every step is
+    a column of its own, so that it is computed once.
     """
+    word = lambda i: F.try_element_at("words", i)
     runs = F.transform(
-        F.sequence(F.lit(1), F.size(words) - 2),
-        lambda i: F.struct(
-            F.xxhash64(F.element_at(words, i), F.element_at(words, i + 1), F.element_at(words, i + 2)).alias("h"),
-            i.alias("i"),
-        ),
+        F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1))),
+        lambda i: F.struct(F.xxhash64(word(i), word(i + 1), word(i + 2)).alias("h"), i.alias("i")),
+    )
+    runs = F.sort_array(runs)
+    after = lambda c: F.slice(c, 2, F.greatest(F.size(c), F.lit(1)))
+    pairs = F.zip_with("_runs", after("_runs"), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
+    places = F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs))))
+    covered = F.zip_with("_places", after("_places"), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
+    return (
+        df.withColumn("_runs", runs)
+        .withColumn("_places", places)
+        .withColumn("n_repeat_words", F.aggregate(covered, F.lit(0), lambda total, x: total + x).cast("long"))
+        .drop("_runs", "_places")
     )
-    return F.when(F.size(words) < 4, F.lit(0)).otherwise(_covered(F.sort_array(runs)))
-
-
-def _covered(runs: Column) -> Column:
-    # One pass over the sorted runs, then one over the places found.
-    after = F.slice(runs, 2, F.size(runs))
-    equal = F.zip_with(runs, after, lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
-    places = F.sort_array(F.array_distinct(F.flatten(F.filter(equal, lambda x: x.isNotNull()))))
-    gaps = F.zip_with(places, F.slice(places, 2, F.size(places)), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
-    return F.aggregate(gaps, F.lit(0), lambda total, x: total + x)
 
 
 def measured(docs: DataFrame) -> DataFrame:
     """``doc_id`` and what the rules look at; a null text has no words."""
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split("t", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    return (
-        docs.select("doc_id", text.alias("t"))
-        .select(
-            "doc_id", "t",
-            F.filter(F.split("t", SPACES), lambda w: w != "").alias("words"),
-            lines.alias("lines"),
-        )
-        .select(
-            "doc_id",
-            F.size("words").cast("long").alias("n_words"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            (F.length("t") - F.length(F.translate("t", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-            F.size("lines").cast("long").alias("n_lines"),
-        )
+    words = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("t")).select(
+        "doc_id", "t",
+        F.array_remove(F.split("t", SPACES), "").alias("words"),
+        F.filter(F.split("t", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+    )
+    return repeated_words(words).select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.length("t") - F.length(F.translate("t", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        "n_repeat_words",
+        F.size("lines").cast("long").alias("n_lines"),
     )
 
 
