@@ -28,19 +28,22 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame, group: list[str], order: list[str], rows: int, name: str = "rank",
-             weight: Column | None = None) -> DataFrame:
+             weight: Column | None = None, bucket: Column | None = None) -> DataFrame:
     """Add ``name``: each row's place from 0 within its group, in one fixed order.
 
     Every group is cut by a hash of ``order`` into buckets of about
     ``ROWS_PER_BUCKET`` rows (``rows`` is the row count of ``df``), so a group
     that holds most rows is still counted by many tasks. ``order`` has to tell
     rows apart; rows equal in it get different places all the same. With
-    ``weight``, the place is the sum of the weights before the row.
+    ``weight``, the place is the sum of the weights before the row. ``bucket``
+    replaces the hash where rows already have a part that ascends with their
+    order, such as the file they stand in.
     """
     from pyspark.sql import Window
 
-    buckets = max(1, -(-rows // ROWS_PER_BUCKET))
-    df = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    if bucket is None:
+        bucket = F.pmod(F.xxhash64(*order), F.lit(max(1, -(-rows // ROWS_PER_BUCKET)))).cast("int")
+    df = df.withColumn("_bucket", bucket)
     size = F.lit(1) if weight is None else weight
     sums = df.groupBy(*group, "_bucket").agg(F.sum(size).alias("_size"))
     through = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
