@@ -213,7 +213,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
     sets = (
-        docs.join(members.join(blocks, "cluster").select(F.col("first").alias("doc_id"), "cluster", "blocks"), "doc_id")
+        # Members grow with the documents, so this join is shuffled at every size.
+        docs.join(members.join(blocks, "cluster").select(F.col("first").alias("doc_id"), "cluster", "blocks").hint("merge"), "doc_id")
         .select("cluster", "blocks", "doc_id", "text")
         .mapInArrow(_full_sets, "cluster long, blocks int, doc_id long, shingles binary, minima binary")
     )
