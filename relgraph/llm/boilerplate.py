@@ -81,7 +81,7 @@ def without_boilerplate(docs: DataFrame, **limits: float) -> DataFrame:
         F.col("doc_id").alias("_drop_id"), F.col("text_hash").alias("_drop_hash"), F.col("lines").alias("_drop")
     )
     here = docs.join(
-        drop, docs["doc_id"].eqNullSafe(F.col("_drop_id")) & (F.xxhash64(docs["text"]) == F.col("_drop_hash")), "left"
+        drop.hint("merge"), docs["doc_id"].eqNullSafe(F.col("_drop_id")) & (F.xxhash64(docs["text"]) == F.col("_drop_hash")), "left"
     ).withColumn("_lines", F.split("text", "\n"))
     left = F.filter("_lines", lambda _, i: ~F.array_contains("_drop", i))
     out = here.withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))

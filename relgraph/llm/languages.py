@@ -29,6 +29,7 @@ ORDERS = (1, 2, 3)
 PER_LANGUAGE = 1500
 MAX_LANGUAGES = 500
 UNKNOWN = "und"
+MIN_SCORE = 0.5
 SLICE_CHARS = 1 << 20
 FOLDS = 5
 
@@ -180,38 +181,57 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model | None
     return Model(languages, (weights * idf[:, None]).astype(np.float32), bias, temperature)
 
 
+def _told(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the number of its language and the score; score 0 for a text without a letter."""
+    texts = texts.fill_null("")
+    known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    best = np.zeros(len(texts), int)
+    score = np.zeros(len(texts))
+    for first, n, starts, grams in _features(texts.to_pylist()):
+        total = np.zeros((n, len(model.languages)))
+        for column in grams.T:
+            total += np.add.reduceat(model.weights[column], starts)
+        counts = np.diff([*starts, len(grams)])[:, None] * len(ORDERS)
+        odds = _softmax((total / counts + model.bias) / model.temperature)
+        best[first : first + n] = odds.argmax(axis=1)
+        score[first : first + n] = odds.max(axis=1)
+    return best, np.where(known, score, 0.0)
+
+
 def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     """``doc_id, lang_pred, score`` from ``text`` alone, over the whole text.
 
     ``und`` with score 0 stands for a null text, one without a letter, and any
     text when there is no model. Repeated rows are predicted each.
     """
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double"
+    if model is None:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).fill_null("")
-            known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-            best = np.zeros(len(texts), int)
-            score = np.zeros(len(texts))
-            if model is None:
-                known[:] = False
-            else:
-                for first, n, starts, grams in _features(texts.to_pylist()):
-                    total = np.zeros((n, len(model.languages)))
-                    for column in grams.T:
-                        total += np.add.reduceat(model.weights[column], starts)
-                    counts = np.diff([*starts, len(grams)])[:, None] * len(ORDERS)
-                    odds = _softmax((total / counts + model.bias) / model.temperature)
-                    best[first : first + n] = odds.argmax(axis=1)
-                    score[first : first + n] = odds.max(axis=1)
-            names = [model.languages[i] if k else UNKNOWN for i, k in zip(best, known)]
+            best, score = _told(batch.column(1), model)
+            names = [model.languages[i] if s else UNKNOWN for i, s in zip(best, score)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))],
-                ["doc_id", "lang_pred", "score"],
+                [batch.column(0), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(work, schema)
+    return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double")
+
+
+def with_known_language(docs: DataFrame, model: Model | None, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose language is told with at least ``min_score``.
+
+    All columns stay as they are. Without a model nothing can be told, and every row stays.
+    """
+    if model is None:
+        return docs
+    text = docs.columns.index("text")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_told(batch.column(text), model)[1] >= min_score))
+
+    return docs.mapInArrow(work, docs.schema)
 
 
 def held_out() -> Column:

@@ -132,7 +132,7 @@ def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) ->
     """
     places = mix(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_at"))
     return (
-        docs.join(places, docs["doc_id"].eqNullSafe(places["doc_id"]), "left")
+        docs.join(places.hint("merge"), docs["doc_id"].eqNullSafe(places["doc_id"]), "left")
         .drop(places["doc_id"])
         .orderBy("_at.slot", "_at.place")
         .drop("_at")

@@ -168,41 +168,44 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
                  with_ids: bool = False) -> DataFrame:
     """Every document's ids, closed by ``end_id`` and cut into pieces that fit a sequence.
 
+    ``position`` ascends with the rows of ``docs`` within each of its files.
     Documents of up to ``capacity`` ids are one piece. Longer ones are cut into
     pieces of ``capacity``, of which the first may be shorter. ``with_ids`` adds
     the ids themselves as little-endian 32-bit numbers.
     """
     end = np.array([end_id], "<u4").tobytes()
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, position long" + ", ids binary" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _ids(tokenizer)
         for batch in batches:
-            rows: list[list] = [[] for _ in range(5 + with_ids)]
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            rows: list[list] = [[] for _ in range(6 + with_ids)]
+            for doc, text, position in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = np.array(encode(text or ""), "<u4").tobytes() + end
                 n = len(ids) // 4
                 begin = 0
                 for piece in range(-(-n // capacity)):
                     length = (n % capacity or capacity) if piece == 0 else capacity
                     part = ids[4 * begin : 4 * (begin + length)]
-                    for column, x in zip(rows, (doc, piece, begin, length, zlib.crc32(part), part)):
+                    for column, x in zip(rows, (doc, piece, begin, length, zlib.crc32(part), position, part)):
                         column.append(x)
                     begin += length
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, k) for x, k in zip(rows, kinds)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(rows)],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "position", "ids"][: len(rows)],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id()).mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each piece (``doc_id, piece, length, ...``) a ``sequence_id`` and an ``offset`` in it.
 
-    ``pieces`` should be a stored table, as it is read several times. Sequences
-    have no gaps. Rows that repeat a document are packed each.
+    ``pieces`` should be a stored table, as it is read several times. Pieces of
+    equal length are used up by ascending ``position``, so sequences keep
+    documents together that stood near each other. Sequences have no gaps. Rows
+    that repeat a document are packed each.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
@@ -218,7 +221,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         base += times
     # At most a few rows for each length up to the capacity, whatever the corpus.
     table = spark.createDataFrame(slots, "length long, low long, high long, k long, base long, off long")
-    ranked = numbered(pieces, ["length"], ["doc_id", "piece"], sum(counts.values()))
+    ranked = numbered(pieces, ["length"], ["position", "piece"], sum(counts.values()),
+                      bucket=F.shiftright("position", 33))  # the partition that the row stood in
     place = F.col("rank") - F.col("low")
     return (
         ranked.join(F.broadcast(table), "length")
@@ -230,7 +234,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` for all pieces of ``docs``.
+    """``doc_id, piece, start, length, ids_crc32, position, sequence_id, offset`` for all pieces of ``docs``.
 
     A null text is an empty one, which is the closing id alone. Columns other
     than ``doc_id`` and ``text`` are ignored; no rows give no rows.
