@@ -98,7 +98,8 @@ def _extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All windows around the joined seeds, once for each content in the task.
 
     Rows come by ascending ``doc_id``. A segment that an earlier document of the
-    task has too is passed on without windows: all of them occur earlier.
+    task has too is passed on without windows: all of them occur earlier. One
+    that its own document has had before is left to ``covered``.
     """
     seen: dict[int, int] = {}
     for batch in batches:
@@ -107,9 +108,18 @@ def _extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = segments(part)
             row, at = _lists(batch.column(2), part.first, len(part))
             found = found.take(np.isin(found.text << 40 | found.at, row << 40 | at))
+            new = np.ones(len(found.text), bool)
+            earlier = np.zeros(len(found.text), bool)
+            for i, (content, doc) in enumerate(zip(found.contents().tolist(), ids[part.first + found.text].tolist())):
+                holder = seen.get(content)
+                if holder is None:
+                    seen[content] = doc
+                elif holder == doc:
+                    new[i] = False
+                else:
+                    earlier[i] = True
+            found, earlier = found.take(new), earlier[new]
             docs = ids[part.first + found.text]
-            pairs = zip(found.contents().tolist(), docs.tolist())
-            earlier = np.array([seen.setdefault(content, doc) != doc for content, doc in pairs], bool)
             windows = found.windows
             yield pa.RecordBatch.from_arrays(
                 [
