@@ -6,10 +6,9 @@ Every rank starts at 1.0 and each round sets
 the last round all ranks are rescaled once so that they sum to the vertex
 count. Edge weights are not used; parallel edges count separately.
 
-The weighted edge table is hash-partitioned on ``src`` once and each round's
-ranks come out hash-partitioned on ``id``. On large graphs both layouts are
-kept across the checkpoints, so a round shuffles only the per-destination
-partial sums (combined map-side) and not the edges.
+A round shuffles the ranks to the edges of their vertices, where adaptive
+execution splits very active ones, and then sums per destination, combined
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,24 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgraph.runtime import cut_lineage, keep_partitions_for
+from relgraph.runtime import cut_lineage
 
 
 def pagerank(
     vertices: DataFrame, edges: DataFrame, reset: float = 0.15, iterations: int = 15
 ) -> DataFrame:
     """``id, pagerank`` for every vertex (unrounded)."""
-    spark = vertices.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = cut_lineage(edges.select("src", "dst"))
-    keep = keep_partitions_for(e)
-    ids = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"), keep_partitioning=keep)
+    ids = cut_lineage(vertices.select("id").distinct())
     out_deg = e.groupBy("src").agg(F.count("*").alias("_n"))
     weighted = cut_lineage(
         e.join(out_deg, "src")
         .select("src", "dst", (F.lit(1.0) / F.col("_n")).alias("_w"))
-        .repartition(parts, "src"),
-        keep_partitioning=keep,
     )
     ranks = ids.select("id", F.lit(1.0).alias("rank"))
     for _ in range(iterations):
@@ -46,8 +40,7 @@ def pagerank(
         ranks = cut_lineage(
             ids.join(sums, "id", "left").select(
                 "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_s", F.lit(0.0))).alias("rank")
-            ),
-            keep_partitioning=keep,
+            )
         )
     row = ranks.agg(F.sum("rank"), F.count("*")).first()
     total, count = row[0], row[1]

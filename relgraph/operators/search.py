@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.operators.skew import SaltedSide
-from relgraph.runtime import cut_lineage, keep_partitions_for
+from relgraph.runtime import cut_lineage
 
 
 def _steps(edges: DataFrame, backward: bool, cost: str | None = None) -> DataFrame:
@@ -43,12 +43,12 @@ def _step_table(
     cost: str | None = None,
     ends: DataFrame | None = None,
     max_hops: int = 6,
-) -> tuple[SaltedSide, bool]:
-    """The step table and whether rounds keep their tables hash-partitioned.
+    seeds: DataFrame | None = None,
+) -> SaltedSide:
+    """The step table, with the steps of hubs split by the work they cause.
 
-    For large graphs the steps are partitioned by ``_from`` once and every
-    round reuses that layout; small graphs leave layout to adaptive execution.
-    With ``ends`` (ids) each step also carries ``_dto``, the number of steps
+    A hub can be reached by every search, so its work is its steps times the
+    number of ``seeds``. With ``ends`` (ids) each step also carries ``_dto``, the number of steps
     from its ``_to`` vertex to the nearest end; steps into vertices that
     cannot reach an end within ``max_hops`` are dropped.
     """
@@ -57,12 +57,8 @@ def _step_table(
         toward = steps.select(F.col("_to").alias("src"), F.col("_from").alias("dst"))
         dist = set_levels(toward, ends, max_hops)
         steps = steps.join(dist.select(F.col("id").alias("_to"), F.col("d").alias("_dto")), "_to")
-    steps = cut_lineage(steps)
-    keep = keep_partitions_for(steps)
-    if keep:
-        parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        steps = cut_lineage(steps.repartition(parts, "_from"), keep_partitioning=True)
-    return SaltedSide(steps, "_from", ["_to"], keep_partitioning=keep), keep
+    searches = 1 if seeds is None else _seeds(seeds).select("seed").distinct().count()
+    return SaltedSide(cut_lineage(steps), "_from", ["_to"], rows_per_match=searches)
 
 
 def _within_reach(hops: Column, max_hops: int, ends: DataFrame | None) -> Column:
@@ -104,7 +100,7 @@ def hop_paths(
     only paths that can still reach an end within ``max_hops`` are followed:
     rows for the ends are exact, rows for other vertices may be missing.
     """
-    step, _ = _step_table(edges, backward, ends=ends, max_hops=max_hops)
+    step = _step_table(edges, backward, ends=ends, max_hops=max_hops, seeds=seeds)
     start = _seeds(seeds).select("seed", "id", F.lit(0).cast("long").alias("hops"))
     if with_paths:
         start = start.withColumn("path", F.array("id"))
@@ -148,23 +144,19 @@ def cheapest_paths(
     ``seed, id, cost, hops, path`` for every reached vertex, with the seed at
     cost 0. Ties: least cost, then fewest hops, then the smallest path.
 
-    On large graphs the state stays hash-partitioned by ``(seed, id)`` across
-    rounds, so the new candidates are the only rows shuffled; a union with the
-    state plus a ``min`` per key merges them. A flag ordered after the path
+    A union with the state plus a ``min`` per key merges new candidates. A flag ordered after the path
     marks rows that came from this round, so an equal candidate never counts
     as an improvement. ``ends`` prunes as in :func:`hop_paths`: exact for the
     ends only.
     """
-    step, keep = _step_table(edges, backward, cost, ends=ends, max_hops=max_hops)
+    step = _step_table(edges, backward, cost, ends=ends, max_hops=max_hops, seeds=seeds)
     fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
     if with_paths:
         fields.append(F.array("id").alias("path"))
     names = ["cost", "hops"] + (["path"] if with_paths else [])
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     best = cut_lineage(
-        _seeds(seeds).repartition(parts, "seed", "id")
+        _seeds(seeds)
         .select("seed", "id", F.struct(*fields, F.lit(0).alias("new")).alias("b")),
-        keep_partitioning=keep,
     )
     frontier = best
     for _ in range(max_hops):
@@ -185,7 +177,6 @@ def cheapest_paths(
                                                   F.lit(0).alias("new")).alias("b"))
         best = cut_lineage(
             old.unionByName(cand).groupBy("seed", "id").agg(F.min("b").alias("b")),
-            keep_partitioning=keep,
         )
         frontier = best.where(F.col("b.new") == 1)
         if frontier.isEmpty():
@@ -206,7 +197,7 @@ def set_levels(
     checkpoint and one small aggregate that answers both "is it empty" and
     "does it touch a stop vertex".
     """
-    step, _ = _step_table(edges, False)
+    step = _step_table(edges, False)
     stops = None
     if stop_at is not None:
         stops = stop_at.select("id").distinct().withColumn("_stop", F.lit(True))
@@ -307,12 +298,12 @@ def hop_and_cheapest_paths(
     per key: fewest hops (then smallest path) and least cost (then fewest
     hops, then smallest path). A key is in the next frontier when it was
     reached for the first time or its cost improved. The state is merged as in
-    :func:`cheapest_paths`, keeping its partitioning. Returns
+    :func:`cheapest_paths`. Returns
     ``seed, id, hops, hop_path, cost, cost_hops, cost_path`` (paths only with
     ``with_paths``) for every reached vertex. ``ends`` prunes as in
     :func:`hop_paths`: exact for the ends only.
     """
-    step, keep = _step_table(edges, backward, cost, ends=ends, max_hops=max_hops)
+    step = _step_table(edges, backward, cost, ends=ends, max_hops=max_hops, seeds=seeds)
     h_fields = [F.lit(0).cast("long").alias("hops")]
     c_fields = [F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")]
     if with_paths:
@@ -320,14 +311,12 @@ def hop_and_cheapest_paths(
         c_fields.append(F.array("id").alias("path"))
     h_names = ["hops"] + (["path"] if with_paths else [])
     c_names = ["cost", "hops"] + (["path"] if with_paths else [])
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     best = cut_lineage(
-        _seeds(seeds).repartition(parts, "seed", "id").select(
+        _seeds(seeds).select(
             "seed", "id",
             F.struct(*h_fields, F.lit(1).alias("new")).alias("h"),
             F.struct(*c_fields, F.lit(1).alias("new")).alias("c"),
         ),
-        keep_partitioning=keep,
     )
     frontier = best
     for _ in range(max_hops):
@@ -360,7 +349,6 @@ def hop_and_cheapest_paths(
         )
         best = cut_lineage(
             old.unionByName(cand).groupBy("seed", "id").agg(F.min("h").alias("h"), F.min("c").alias("c")),
-            keep_partitioning=keep,
         )
         frontier = best.where((F.col("h.new") == 1) | (F.col("c.new") == 1))
         if frontier.isEmpty():

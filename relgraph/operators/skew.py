@@ -8,8 +8,8 @@ per key; their rows on the large side are spread over ``n`` salt buckets by a
 hash of another column, and their rows on the small side are copied once per
 bucket. Other keys keep salt 0 and are joined as before.
 
-The hot-key table has at most ``rows / hot_rows`` entries, which bounds the
-size of its broadcast.
+How many buckets a key gets follows from the rows its join makes, without an
+upper limit. Spark chooses by size how the table of hot keys is joined.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from relgraph.runtime import cut_lineage
 
-# Rows per key above which a key is split, and the most buckets per key.
+# Joined rows per key above which a key is split, and per bucket of a split key.
 DEFAULT_HOT_ROWS = 200_000
-MAX_BUCKETS = 256
 HOT_ROWS_CONF = "relgraph.skew.hotKeyRows"
 
 
@@ -29,12 +28,16 @@ def hot_rows_setting(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """``key, _nb``: keys with at least ``hot_rows`` rows and their bucket count."""
+def hot_keys(df: DataFrame, key: str, hot_rows: int, rows_per_match: int = 1) -> DataFrame:
+    """``key, _nb``: keys whose join makes ``hot_rows`` rows or more, and their bucket count.
+
+    Each row of ``df`` meets up to ``rows_per_match`` rows of the other side. A
+    key gets no more buckets than it has rows.
+    """
     counts = df.groupBy(key).agg(F.count("*").alias("_n"))
-    return counts.where(F.col("_n") >= hot_rows).select(
-        key,
-        F.least(F.lit(MAX_BUCKETS), F.ceil(F.col("_n") / F.lit(hot_rows))).cast("int").alias("_nb"),
+    made = F.col("_n") * F.lit(rows_per_match)
+    return counts.where((made >= hot_rows) & (F.col("_n") > 1)).select(
+        key, F.least(F.col("_n"), F.ceil(made / F.lit(hot_rows))).cast("int").alias("_nb")
     )
 
 
@@ -43,21 +46,20 @@ class SaltedSide:
 
     def __init__(
         self, df: DataFrame, key: str, spread_by: list[str], hot_rows: int | None = None,
-        keep_partitioning: bool = False,
+        rows_per_match: int = 1,
     ):
         self.key = key
         hot_rows = hot_rows or hot_rows_setting(df)
-        hot = cut_lineage(hot_keys(df, key, hot_rows))
+        hot = cut_lineage(hot_keys(df, key, hot_rows, rows_per_match))
         self.hot = None if hot.isEmpty() else hot
         if self.hot is None:
             self.df = df
         else:
             salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col("_nb"))
             self.df = cut_lineage(
-                df.join(F.broadcast(self.hot), key, "left")
+                df.join(self.hot, key, "left")
                 .withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int"))
-                .drop("_nb"),
-                keep_partitioning=keep_partitioning,
+                .drop("_nb")
             )
 
     def join(self, other: DataFrame, other_key: str, how: str = "inner") -> DataFrame:
@@ -66,7 +68,7 @@ class SaltedSide:
             return other.join(self.df, other[other_key] == self.df[self.key], how)
         hot = self.hot.withColumnRenamed(self.key, "_hk")
         copies = (
-            other.join(F.broadcast(hot), other[other_key] == hot["_hk"], "left")
+            other.join(hot, other[other_key] == hot["_hk"], "left")
             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_nb"), F.lit(1)) - 1)))
             .drop("_hk", "_nb")
         )

@@ -22,7 +22,8 @@ from relgraph.operators.skew import SaltedSide
 from relgraph.operators.search import (
     all_shortest_chains, cheapest_paths, hop_and_cheapest_paths, hop_paths, set_levels,
 )
-from relgraph.runtime import cut_lineage, work_path
+from relgraph.runtime import checkpoint_dir, cut_lineage, work_path
+from relgraph.sources.store import GraphStore
 from relgraph.sources.tables import read_table, write_parquet
 
 # Node type of search sources, node type and priority of search targets.
@@ -314,8 +315,10 @@ def key_customer_distance_index(
     found = cheapest_paths(net.step_costs(), net.targets.select("id"), max_hops=MAX_HOPS)
     index = found.select(F.col("seed").alias("customer"), "id", "cost", "hops", "path")
     out_path = out_path or work_path(spark, "key-customer-distance-index")
-    write_parquet(index, out_path, partition_by=["customer"])
-    return spark.read.parquet(out_path).select("customer", "id", "cost", "hops", "path")
+    # Rows are grouped first, so each customer's folder gets about one file.
+    write_parquet(index.repartition("customer"), out_path, partition_by=["customer"])
+    # Declared types keep ids such as 0012 from being read back as numbers.
+    return spark.read.schema(index.schema).parquet(out_path).select(*index.columns)
 
 
 def cheapest_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,18 +403,26 @@ def direct_introducers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_shortest_staff_key_chains(
-    spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS
+    spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS,
+    from_ids: list[str] | None = None, to_ids: list[str] | None = None,
 ) -> DataFrame:
-    """Every least-length chain from the staff set to the KEY customer set, with its ties."""
+    """Every least-length chain between two sets of nodes, with its ties.
+
+    By default the chains lead from the staff nodes to the KEY customers.
+    """
     net = load_network(spark, data_dir)
-    edges = net.edges.distinct()
+
+    def chosen(ids: list[str] | None, default: DataFrame) -> DataFrame:
+        if ids is None:
+            return default.select("id")
+        return net.nodes.select("id").join(spark.createDataFrame([(i,) for i in ids], "id string"), "id", "left_semi")
+
     return all_shortest_chains(
-        edges, net.sources.select("id"), net.targets.select("id"),
+        net.edges.distinct(), chosen(from_ids, net.sources), chosen(to_ids, net.targets),
         max_hops=max_hops, props=("rel", "strength"),
     )
 
 
-
 WARM_CHAINS_K = 3
 
 
@@ -422,17 +433,19 @@ def warm_chain_table(net: IntroNetwork, k: int = WARM_CHAINS_K) -> DataFrame:
     )
 
 
-def write_warm_chain_table(
-    spark: SparkSession, data_dir: str, out_path: str, k: int = WARM_CHAINS_K
+def warm_chain_table_refresh(
+    spark: SparkSession, data_dir: str, k: int = WARM_CHAINS_K, store_root: str | None = None
 ) -> DataFrame:
-    """Nightly refresh: replace the chains table at ``out_path`` and return it."""
-    write_parquet(warm_chain_table(load_network(spark, data_dir), k), out_path)
-    return spark.read.parquet(out_path)
+    """The k warmest distinct simple chains per staff / KEY customer pair, as a stored table.
 
+    Every run commits a new version of the table ``warm_chains`` in the store at
+    ``store_root`` (by default one fixed store in the session's work folder)
+    and so replaces the last one; a run that fails leaves it in place.
+    """
+    store = GraphStore(spark, store_root or f"{checkpoint_dir(spark)}/relgraph-warm-chains")
+    store.write("warm_chains", warm_chain_table(load_network(spark, data_dir), k))
+    return store.read("warm_chains")
 
-def warm_chain_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The k (3) warmest distinct simple chains per staff / KEY customer pair, written as a table."""
-    return write_warm_chain_table(spark, data_dir, work_path(spark, "warm-chains"))
 
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the raw tables (registered as views under their names) that

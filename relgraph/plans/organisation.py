@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from relgraph.functions.paths import MISSING_NAME, label_paths
 from relgraph.operators.pairs import pair_grid
-from relgraph.operators.reach_sketch import pairs_within
+from relgraph.operators.reach_counts import pairs_within
 from relgraph.operators.search import all_shortest_chains, hop_paths
 from relgraph.runtime import cut_lineage, work_path
 from relgraph.sources.store import GraphStore
@@ -228,8 +228,8 @@ def write_introduction_paths_report(
 ) -> IntroductionReport:
     """Find, label and save the shortest chain of every unconnected staff-account pair.
 
-    Writes ``chains`` and ``hop_histogram`` below ``out_dir``, reads the
-    chains back, and lists every shortest chain of the farthest pair.
+    Writes ``chains``, ``hop_histogram`` and ``farthest_chains`` (every shortest
+    chain of the farthest pair) below ``out_dir`` and reads them back.
     """
     net = load_org(spark, data_dir)
     found = cut_lineage(introduction_chains(net))
@@ -253,7 +253,8 @@ def write_introduction_paths_report(
     written = spark.read.parquet(chains_path)
     histogram = written.groupBy("hops").agg(F.count("*").alias("pairs"))
     write_parquet(histogram, f"{out_dir}/hop_histogram")
-    farthest = farthest_pair_chains(net, found)
+    farthest_path = write_parquet(farthest_pair_chains(net, found), f"{out_dir}/farthest_chains")
+    farthest = spark.read.parquet(farthest_path)
     return IntroductionReport(written, histogram, farthest, written.count())
 
 
@@ -324,18 +325,14 @@ def unconnected_staff_account_pairs(spark: SparkSession, data_dir: str) -> DataF
 HOP_BUCKETS = ("1", "2", "3", "4", "5", "6", "unreached")
 
 
-def approx_intro_hop_histogram(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
-    """Estimated staff-account pairs at each distance 1..6 and unreached, via HLL sketches."""
+def approx_intro_hop_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff-account pairs at each distance 1..6 and unreached, without listing the pairs."""
     net = load_org(spark, data_dir)
-    within = pairs_within(
-        net.undirected, net.staff_ids(), net.account_ids(), MAX_HOPS, lg_k=lg_k
-    )
+    staff = net.staff_ids().withColumn("number", F.col("staff_id").cast("long"))
+    within = pairs_within(net.undirected, staff, net.account_ids(), MAX_HOPS)
     total = net.staff.count() * net.accounts.count()
-    rows = []
-    for h in range(1, MAX_HOPS + 1):
-        rows.append((HOP_BUCKETS[h - 1], int(round(within[h] - within[h - 1]))))
-    rows.append((HOP_BUCKETS[-1], max(0, int(round(total - within[MAX_HOPS])))))
-    return spark.createDataFrame(rows, "bucket string, pairs long")
+    counts = [b - a for a, b in zip(within, within[1:])] + [total - within[MAX_HOPS]]
+    return spark.createDataFrame(list(zip(HOP_BUCKETS, counts)), "bucket string, pairs long")
 
 
 def store_org_graph(spark: SparkSession, data_dir: str, store_root: str) -> DataFrame:

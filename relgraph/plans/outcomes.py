@@ -118,3 +118,29 @@ def roc_auc(scored: DataFrame, labels: DataFrame) -> float:
         F.col("score").alias("rawPrediction"), F.col("meeting_booked").cast("double").alias("label")
     )
     return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(df)
+
+
+def introducer_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per introducer: attempts, those with a known outcome, booked meetings, and their rate.
+
+    An outcome other than 0 or 1 is unknown and never changes the rate, which
+    is NULL for introducers without a known outcome.
+    """
+    booked = F.col("meeting_booked")
+    return (
+        read_table(spark, data_dir, "intro_outcomes").groupBy("introducer_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(booked.isin(0, 1)).alias("known"),
+            F.count_if(booked == 1).alias("booked"),
+        )
+        .withColumn("success_rate", F.when(F.col("known") > 0, F.col("booked") / F.col("known")))
+    )
+
+
+INTRODUCER_SUCCESS_RATES_SQL = """
+SELECT introducer_id, count(*) AS attempts, count(*) FILTER (meeting_booked IN (0, 1)) AS known,
+       count(*) FILTER (meeting_booked = 1) AS booked,
+       count(*) FILTER (meeting_booked = 1) / nullif(count(*) FILTER (meeting_booked IN (0, 1)), 0) AS success_rate
+FROM intro_outcomes GROUP BY introducer_id
+"""

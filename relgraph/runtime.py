@@ -7,31 +7,21 @@ so that plans stay small and a lost executor only recomputes one round.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's reliable checkpoint folder, as set by the cluster.
+    """Return the folder for intermediate tables, which all executors have to share.
 
-    The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``). Only a local-mode session without one gets a
-    private temporary folder, because there the local disk is the only disk.
+    It is the session's checkpoint folder, as set by ``spark.checkpoint.dir`` or
+    ``setCheckpointDir``; without one, a folder below ``spark.sql.warehouse.dir``.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for iterative operators"
-            )
-        configured = tempfile.mkdtemp(prefix="relgraph-checkpoints-")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/relgraph-checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -41,48 +31,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/relgraph-{name}-{uuid.uuid4().hex[:12]}"
 
 
-AQE = "spark.sql.adaptive.enabled"
-# Edge rows from which iterative operators keep their per-round tables
-# hash-partitioned (see cut_lineage); below it adaptive execution plans each
-# round on its own, which is faster for small tables.
-PARTITIONED_ROUNDS_CONF = "relgraph.partitionedRounds.minRows"
-DEFAULT_PARTITIONED_ROUNDS_ROWS = 20_000_000
-
-
-def keep_partitions_for(df: DataFrame) -> bool:
-    """Whether rounds over ``df`` (an edge table) should keep their partitioning.
-
-    Keeping partitions saves a shuffle of the state and of the edges in every
-    round but pauses adaptive execution for the round's checkpoint, which only
-    pays off once the tables are large.
-    """
-    threshold = int(df.sparkSession.conf.get(PARTITIONED_ROUNDS_CONF, str(DEFAULT_PARTITIONED_ROUNDS_ROWS)))
-    if threshold <= 0:
-        return True
-    return df.limit(threshold).count() >= threshold
-
-
-def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint and return the new frame.
 
     An eager checkpoint computes the frame once and writes it to the shared
     checkpoint folder in the same job; later reads come from those files and
     survive the loss of an executor.
-
-    With ``keep_partitioning`` the frame's hash partitioning is recorded with
-    the checkpoint, so a later join or aggregate on the same keys reuses it
-    instead of shuffling the frame again (used for tables that every round of
-    an iteration joins, such as an edge table partitioned by source). An
-    adaptive plan does not report its final partitioning, so adaptive
-    execution is paused for this one action.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    if not keep_partitioning:
-        return df.checkpoint(eager=True)
-    previous = spark.conf.get(AQE, "true")
-    spark.conf.set(AQE, "false")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        spark.conf.set(AQE, previous)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -223,10 +223,18 @@ def test_fused_search_matches_both_searches(spark, seed):
         assert got == want
 
 
-def test_partitioned_rounds_give_the_same_answers(spark):
+def test_a_hub_gets_buckets_for_all_searches_that_meet_it(spark):
+    from relgraph.operators.skew import hot_keys
+
+    ties = spark.createDataFrame([("hub", i) for i in range(500)] + [("leaf", 1)], "src string, dst long")
+    assert [tuple(r) for r in hot_keys(ties, "src", 1000).collect()] == []
+    assert [tuple(r) for r in hot_keys(ties, "src", 1000, rows_per_match=600).collect()] == [("hub", 300)]
+
+
+def test_splitting_every_key_gives_the_same_answers(spark):
     from relgraph.operators.pagerank import pagerank
     from relgraph.operators.search import hop_and_cheapest_paths
-    from relgraph.runtime import PARTITIONED_ROUNDS_CONF
+    from relgraph.operators.skew import HOT_ROWS_CONF
 
     rng = random.Random(51)
     names, edges = _random_graph(rng, 12, 24)
@@ -235,7 +243,7 @@ def test_partitioned_rounds_give_the_same_answers(spark):
     e = _edges(spark, sym)
     sources = names[:3]
     seeds = spark.createDataFrame([(s,) for s in sources], "id string")
-    spark.conf.set(PARTITIONED_ROUNDS_CONF, "0")
+    spark.conf.set(HOT_ROWS_CONF, "1")
     try:
         cost = {(r.seed, r.id): (r.cost, r.hops, r.path) for r in cheapest_paths(e, seeds).collect()}
         fused = {(r.seed, r.id): (r.hops, r.hop_path) for r in hop_and_cheapest_paths(e, seeds).collect()}
@@ -244,7 +252,7 @@ def test_partitioned_rounds_give_the_same_answers(spark):
             e.select("src", "dst").distinct(),
         ).collect()}
     finally:
-        spark.conf.unset(PARTITIONED_ROUNDS_CONF)
+        spark.conf.unset(HOT_ROWS_CONF)
     assert cost == {(s, t): v for s in sources for t, v in brute.best_cost_paths(adj, s, 6).items()}
     assert fused == {(s, t): v for s in sources for t, v in brute.best_hop_paths(adj, s, 6).items()}
     want = brute.pagerank(names, sorted({(a, b) for a, b, _ in sym}))
