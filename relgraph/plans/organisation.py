@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.functions.paths import MISSING_NAME, label_paths
+from relgraph.operators.closure import reachable_pairs
 from relgraph.operators.pairs import pair_grid
 from relgraph.operators.reach_counts import pairs_within
 from relgraph.operators.search import all_shortest_chains, hop_paths
@@ -375,6 +376,36 @@ def org_graph_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rels.groupBy("src_type", "dst_type").agg(F.count("*").alias("relationships"))
 
 
+def account_referral_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account that referred others: how many it brought in, directly and in all.
+
+    Referrals are followed from referrer to referred over any number of steps.
+    An account counts once and never for itself, also where referrals form a
+    circle. ``key_reached`` are those of KEY priority.
+    """
+    accounts = read_table(spark, data_dir, "accounts").select("customer_id", "name", "priority")
+    ids = accounts.select("customer_id")
+    referrals = (
+        read_table(spark, data_dir, "connections")
+        .where("src_type = 'Customer' AND dst_type = 'Customer' AND rel_type = 'REFERRED' AND src_id <> dst_id")
+        .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")).distinct()
+        .join(ids.withColumnRenamed("customer_id", "src"), "src", "left_semi")
+        .join(ids.withColumnRenamed("customer_id", "dst"), "dst", "left_semi")
+        .select("src", "dst")
+    )
+    reached = (
+        reachable_pairs(referrals)
+        .join(accounts.select(F.col("customer_id").alias("dst"), "priority"), "dst")
+        .groupBy(F.col("src").alias("customer_id"))
+        .agg(F.count("*").alias("reached"), F.count_if(F.col("priority") == KEY_PRIORITY).alias("key_reached"))
+    )
+    direct = referrals.groupBy(F.col("src").alias("customer_id")).agg(F.count("*").alias("direct"))
+    return (
+        accounts.join(direct, "customer_id").join(reached, "customer_id")
+        .select("customer_id", "name", "direct", "reached", "key_reached")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the raw tables (registered as views under their names) that
 # states what some of the queries above return. Tests compare the two.
@@ -486,3 +517,15 @@ JOIN staff s ON f.source = 'S:' || CAST(s.staff_id AS VARCHAR)
 JOIN accounts a ON f.id = 'C:' || CAST(a.customer_id AS VARCHAR)
 WHERE f.hops >= 2
 """
+
+ACCOUNT_REFERRAL_REACH_SQL = """
+WITH RECURSIVE r AS (
+    SELECT DISTINCT src_id AS a, dst_id AS b FROM connections
+    WHERE src_type = 'Customer' AND dst_type = 'Customer' AND rel_type = 'REFERRED' AND src_id <> dst_id
+      AND src_id IN (SELECT customer_id FROM accounts) AND dst_id IN (SELECT customer_id FROM accounts)),
+w AS (SELECT a, b FROM r UNION SELECT w.a, r.b FROM w JOIN r ON r.a = w.b)
+SELECT c.customer_id, c.name, (SELECT count(*) FROM r WHERE r.a = c.customer_id) AS direct,
+       count(*) AS reached, count(*) FILTER (d.priority = 'KEY') AS key_reached
+FROM w JOIN accounts c ON c.customer_id = w.a JOIN accounts d ON d.customer_id = w.b
+WHERE w.a <> w.b GROUP BY c.customer_id, c.name
+"""

@@ -16,10 +16,12 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relgraph.plans.feeds import MEETING, normalised_channel, pair_columns, plausible_duration
+from relgraph.plans.feeds import (
+    MEETING, first_delivery, normalised_channel, pair_columns, plausible_duration,
+)
 from relgraph.runtime import cut_lineage
 from relgraph.sources.tables import read_table
 
@@ -144,3 +146,69 @@ SELECT introducer_id, count(*) AS attempts, count(*) FILTER (meeting_booked IN (
        count(*) FILTER (meeting_booked = 1) / nullif(count(*) FILTER (meeting_booked IN (0, 1)), 0) AS success_rate
 FROM intro_outcomes GROUP BY introducer_id
 """
+
+
+def contact_before(attempts: DataFrame, interactions: DataFrame) -> DataFrame:
+    """``attempts`` with the contact between introducer and target known when each was made.
+
+    An event is known once it has both happened and arrived, so it is placed at
+    the later of the two times. Attempts and events of a pair of nodes then form
+    one timeline, and running totals along it give every attempt its history
+    without joining each attempt to each event.
+    """
+    asked = attempts.select(*pair_columns("introducer_id", "target_id")).distinct()
+    events = first_delivery(interactions.select("event_id", "ts", "ingested_at", "src", "dst", "channel", "duration_min"))
+    known = (
+        events.where(F.col("src") != F.col("dst")).select(
+            *pair_columns(), F.greatest("ts", "ingested_at").alias("at"), F.lit(1).alias("contact"),
+            (normalised_channel(F.col("channel")) == MEETING).cast("int").alias("meeting"),
+            plausible_duration(F.col("duration_min")).alias("minute"), "ts",
+        )
+        .join(asked, ["node_a", "node_b"], "left_semi")
+    )
+    line = attempts.select(
+        *pair_columns("introducer_id", "target_id"), F.col("requested_at").alias("at"), F.lit(0).alias("contact"),
+        F.struct(*attempts.columns).alias("attempt"),
+    ).unionByName(known, allowMissingColumns=True)
+    # At equal times the attempt comes first: it doesn't see the event.
+    so_far = Window.partitionBy("node_a", "node_b").orderBy("at", "contact").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long")
+    return line.select(
+        "attempt", total("contact").alias("contacts"), total("meeting").alias("meetings"),
+        total("minute").alias("minutes"), F.max("ts").over(so_far).alias("last_contact"),
+    ).where(F.col("attempt").isNotNull()).select("attempt.*", "contacts", "meetings", "minutes", "last_contact")
+
+
+def attempt_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was on record about introducer and target when each introduction was requested.
+
+    Models learned from these rows never look ahead: an event that happens or
+    arrives later changes none of them.
+    """
+    attempts = read_table(spark, data_dir, "intro_outcomes").select(
+        "attempt_id", "requested_at", "introducer_id", "target_id", "meeting_booked"
+    )
+    by_time = Window.partitionBy("introducer_id").orderBy("requested_at")
+    counted = attempts.withColumn("earlier_requests", (F.rank().over(by_time) - 1).cast("long"))
+    return contact_before(counted, read_table(spark, data_dir, "interactions")).select(
+        "attempt_id", "requested_at", "introducer_id", "target_id", "contacts", "meetings", "minutes",
+        "last_contact", "earlier_requests", "meeting_booked",
+    )
+
+
+ATTEMPT_CONTACT_HISTORY_SQL = """
+WITH e AS (SELECT * FROM interactions
+           QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1)
+SELECT a.attempt_id, a.requested_at, a.introducer_id, a.target_id, count(e.event_id) AS contacts,
+       count(*) FILTER (upper(trim(e.channel)) = 'MEETING') AS meetings,
+       coalesce(sum(e.duration_min) FILTER (e.duration_min > 0 AND e.duration_min <= 1440), 0) AS minutes,
+       max(e.ts) AS last_contact,
+       (SELECT count(*) FROM intro_outcomes b
+        WHERE b.introducer_id = a.introducer_id AND b.requested_at < a.requested_at) AS earlier_requests,
+       a.meeting_booked
+FROM intro_outcomes a LEFT JOIN e
+  ON least(e.src, e.dst) = least(a.introducer_id, a.target_id)
+ AND greatest(e.src, e.dst) = greatest(a.introducer_id, a.target_id)
+ AND e.src <> e.dst AND e.ts < a.requested_at AND e.ingested_at < a.requested_at
+GROUP BY ALL
+"""

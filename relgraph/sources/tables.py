@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+FORMAT_CONF = "relgraph.tables.format"
+
 # Declared column types of the tables this library reads.
 SCHEMAS: dict[str, T.StructType] = {
     "members": T.StructType([
@@ -92,30 +95,49 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def csv_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.csv"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, typed: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; ``typed`` applies the declared schema."""
+    """Read the table ``name`` of a folder; ``typed`` applies the declared schema.
+
+    The session setting ``relgraph.tables.format`` says what the folder holds:
+    ``parquet`` (the default), or ``csv`` for headed files of declared types.
+    """
+    if spark.conf.get(FORMAT_CONF, "parquet") == "csv":
+        return read_csv(spark, csv_path(data_dir, name), SCHEMAS[name])
     reader = spark.read
     if typed and name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV file with a declared schema (no inference).
+# Quotes inside a value are doubled, and spaces around it belong to it.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Stands for a quoted empty value while a file is read, as Spark would take it for NULL.
+_EMPTY = "\u0001"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read a headed CSV file or folder with a declared schema (no inference).
 
-    Columns bind by position, malformed cells become NULL, and a missing
-    path raises an error when the read is planned.
+    Columns bind by position, and a missing path raises an error when the read
+    is planned. Malformed cells become NULL; with the mode ``FAILFAST`` they are
+    an error. Text may hold line breaks, so a file is read by one task: large
+    exports should be folders of many files. An empty cell is NULL, a quoted
+    empty one is empty text.
     """
-    return (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
+    rows = (
+        spark.read.options(**CSV_FORMAT, multiLine=True, lineSep="\n", emptyValue=_EMPTY, mode=mode)
+        .schema(schema).csv(path)
     )
+    text = [f.name for f in schema if f.dataType == T.StringType()]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)) for c in text})
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
     return path
 
 
