@@ -102,20 +102,28 @@ def hop_paths(
     """
     step = _step_table(edges, backward, ends=ends, max_hops=max_hops, seeds=seeds)
     start = _seeds(seeds).select("seed", "id", F.lit(0).cast("long").alias("hops"))
-    if with_paths:
+    # Of two paths that start at a vertex and read towards the seed, the one with
+    # the smaller next vertex is smaller. So a backward search only notes that vertex.
+    pointers = with_paths and backward and ends is not None
+    if pointers:
+        start = start.withColumn("_next", F.when(F.lit(False), F.col("id")))
+    elif with_paths:
         start = start.withColumn("path", F.array("id"))
     level = cut_lineage(start)
     levels = [level]
     for h in range(1, max_hops + 1):
         cols = [F.col("seed"), F.col("_to").alias("id")]
-        if with_paths:
+        if pointers:
+            cols.append(F.col("id").alias("_next"))
+        elif with_paths:
             cols.append(_extend(F.col("path"), F.col("_to"), backward).alias("path"))
         cand = step.join(level, "id").where(_within_reach(F.lit(h), max_hops, ends)).select(*cols)
         seen_levels = levels[-2:] if symmetric else levels
         seen = reduce(DataFrame.unionByName, [lv.select("seed", "id") for lv in seen_levels])
         cand = cand.join(seen, ["seed", "id"], "left_anti")
         if with_paths:
-            nxt = cand.groupBy("seed", "id").agg(F.min("path").alias("path"))
+            way = "_next" if pointers else "path"
+            nxt = cand.groupBy("seed", "id").agg(F.min(way).alias(way))
         else:
             nxt = cand.distinct()
         nxt = cut_lineage(nxt.withColumn("hops", F.lit(h).cast("long")).select(*start.columns))
@@ -123,7 +131,21 @@ def hop_paths(
             break
         levels.append(nxt)
         level = nxt
-    return reduce(DataFrame.unionByName, levels)
+    return _followed(levels, ends) if pointers else reduce(DataFrame.unionByName, levels)
+
+
+def _followed(levels: list[DataFrame], ends: DataFrame) -> DataFrame:
+    """``seed, id, hops, path`` for the end vertices, by following each one's next vertex to the seed."""
+    found = []
+    for hops, level in enumerate(levels):
+        rows = level.join(ends.select("id").distinct(), "id", "left_semi").withColumn("path", F.array("id"))
+        for before in reversed(levels[:hops]):
+            on = before.select("seed", F.col("id").alias("_next"), F.col("_next").alias("_after"))
+            rows = rows.join(on, ["seed", "_next"]).select(
+                "seed", "id", "hops", F.concat("path", F.array("_next")).alias("path"), F.col("_after").alias("_next")
+            )
+        found.append(rows.select("seed", "id", "hops", "path"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def cheapest_paths(
