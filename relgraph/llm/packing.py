@@ -6,6 +6,11 @@ plans on those counts alone (at most ``capacity`` numbers, however large the
 corpus), and Spark then hands every piece its place by its rank among the
 pieces of equal length.
 
+Sequences keep the order of the documents: the corpus is planned in stretches,
+every kind of filling is spread evenly over its stretch, so the pieces of a
+sequence stood near each other, and sequences are numbered by the first of their
+pieces.
+
 The plan is a bin completion search: take the largest length left, list the
 undominated fillings of the room beside it, and go down the best of them
 first, each as many times as the counts allow. Branches whose waste rules out
@@ -16,16 +21,18 @@ result to beat, so the plan is never worse than best fit.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relgraph.llm.stages import documents, keep, numbered
+from relgraph.llm.stages import ROWS_PER_BUCKET, documents, keep, numbered
 from relgraph.llm.tokens import fast_ids, read_tokenizer, tokenizer_path
 
 SEQUENCE_TOKENS = 1024
@@ -36,6 +43,12 @@ END_ID = 2
 BRANCHES = 50
 FILLINGS = 3
 LISTING = 300
+# Stretches of the corpus that are planned apart, and sequences in each at least:
+# a stretch may end with a sequence that is not full.
+STRETCHES = 16
+STRETCH_SEQUENCES = 100
+# Sequences that one row of the plan stands for at most.
+RUN = 100_000
 
 Filling = tuple[int, ...]
 
@@ -73,32 +86,34 @@ def fillings(counts: np.ndarray, room: int, limit: int = FILLINGS, steps: int =
     fits and adding until nothing fits yields only such candidates to compare.
     """
     found: dict[Filling, int] = {}
-    lengths = np.flatnonzero(counts[: room + 1])[::-1]
-    if not len(lengths):
+    lengths = np.flatnonzero(counts[: room + 1])[::-1].tolist()
+    if not lengths:
         return [()]
+    ascending = [-x for x in lengths]
+    there = counts.tolist()
     left = steps
     stack: list[tuple[int, int, Filling]] = [(0, room, ())]
     while stack and left > 0:
         at, free, chosen = stack.pop()
         left -= 1
-        at += int(np.searchsorted(-lengths[at:], -free)) if free else len(lengths) - at
-        while at < len(lengths) and chosen.count(int(lengths[at])) >= counts[lengths[at]]:
+        at = bisect_left(ascending, -free, at) if free else len(lengths)
+        while at < len(lengths) and chosen.count(lengths[at]) >= there[lengths[at]]:
             at += 1
         if at >= len(lengths):
             found[chosen] = free
             if free == 0 and sum(x == 0 for x in found.values()) >= limit:
                 break
             continue
-        length = int(lengths[at])
+        length = lengths[at]
         if at + 1 < len(lengths):
             stack.append((at + 1, free, chosen))
         stack.append((at, free - length, (*chosen, length)))
     best = sorted(found, key=lambda x: (found[x], len(x)))
-    kept = [x for x in best if not _dominated(x, found[x], counts)]
-    return (kept or best)[:limit]
+    kept = list(islice((x for x in best if not _dominated(x, found[x], there)), limit))
+    return kept or best[:limit]
 
 
-def _dominated(filling: Filling, free: int, counts: np.ndarray) -> bool:
+def _dominated(filling: Filling, free: int, counts: list[int]) -> bool:
     if not free:
         return False
     used = Counter(filling)
@@ -168,78 +183,119 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
                  with_ids: bool = False) -> DataFrame:
     """Every document's ids, closed by ``end_id`` and cut into pieces that fit a sequence.
 
-    ``position`` ascends with the rows of ``docs`` within each of its files.
+    ``position`` ascends with the rows of ``docs`` within each stretch of a file
+    that is read at once; ``file`` and ``begin`` tell where the stretch stands.
     Documents of up to ``capacity`` ids are one piece. Longer ones are cut into
     pieces of ``capacity``, of which the first may be shorter. ``with_ids`` adds
     the ids themselves as little-endian 32-bit numbers.
     """
     end = np.array([end_id], "<u4").tobytes()
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, position long" + ", ids binary" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, position long, file string, begin long" + ", ids binary" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _ids(tokenizer)
         for batch in batches:
-            rows: list[list] = [[] for _ in range(6 + with_ids)]
-            for doc, text, position in zip(*(c.to_pylist() for c in batch.columns)):
+            rows: list[list] = [[] for _ in range(8 + with_ids)]
+            for doc, text, position, file, start in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = np.array(encode(text or ""), "<u4").tobytes() + end
                 n = len(ids) // 4
                 begin = 0
                 for piece in range(-(-n // capacity)):
                     length = (n % capacity or capacity) if piece == 0 else capacity
                     part = ids[4 * begin : 4 * (begin + length)]
-                    for column, x in zip(rows, (doc, piece, begin, length, zlib.crc32(part), position, part)):
+                    for column, x in zip(rows, (doc, piece, begin, length, zlib.crc32(part), position, file, start, part)):
                         column.append(x)
                     begin += length
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, k) for x, k in zip(rows, kinds)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "position", "ids"][: len(rows)],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "position", "file", "begin", "ids"][: len(rows)],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id()).mapInArrow(cut, schema)
+    return docs.select(
+        F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id(), F.input_file_name(), F.input_file_block_start()
+    ).mapInArrow(cut, schema)
+
+
+def in_file_order(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with a ``position`` that ascends from the first row of the first file to the last of the last.
+
+    Spark reads large files first, and large ones in several stretches. Files
+    follow each other by folder, then by the number of the part, then by name.
+    Rows that come from no file keep the order of their partitions.
+    """
+    read = F.shiftright("position", 33).alias("read")  # the partition that the row was read in
+    number = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    order = [F.regexp_extract("file", "^(.*/)", 1), number, "file", "begin", "read"]
+    stretches = (
+        pieces.select("file", "begin", read).distinct()
+        .withColumn("stretch", F.row_number().over(Window.orderBy(*order)).cast("long") - 1)
+    )
+    within = F.col("position").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        pieces.withColumn("read", read).join(F.broadcast(stretches), ["file", "begin", "read"])
+        .withColumn("position", F.shiftleft("stretch", 33).bitwiseOR(within))
+        .drop("file", "begin", "read", "stretch")
+    )
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each piece (``doc_id, piece, length, ...``) a ``sequence_id`` and an ``offset`` in it.
 
     ``pieces`` should be a stored table, as it is read several times. Pieces of
-    equal length are used up by ascending ``position``, so sequences keep
-    documents together that stood near each other. Sequences have no gaps. Rows
-    that repeat a document are packed each.
+    equal length are used up by ascending ``position``, at an even pace over each
+    stretch, and ``sequence_id`` ascends with the least position in a
+    sequence. Sequences have no gaps. Rows that repeat a document are packed each.
     """
     spark = pieces.sparkSession
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    slots = []
-    first: Counter[int] = Counter()
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    stretches = max(1, min(STRETCHES, tokens // (capacity * STRETCH_SEQUENCES)))
+    cuts = [i / stretches for i in range(1, stretches)]
+    ends = pieces.agg(F.percentile_approx("position", cuts)).first()[0] if cuts else []
+    pieces_in = pieces.withColumn("stretch", sum(((F.col("position") > end).cast("int") for end in ends), F.lit(0)))
+    counts: dict[int, dict[int, int]] = {}
+    for r in pieces_in.groupBy("stretch", "length").agg(F.count("*").alias("n")).collect():
+        counts.setdefault(r["stretch"], {})[r["length"]] = r["n"]
+    total = sum(sum(x.values()) for x in counts.values())
+    runs = []
     base = 0
-    for filling, times in plan_sequences(counts, capacity):
-        offset = 0
-        for length, k in sorted(Counter(filling).items(), reverse=True):
-            slots.append((length, first[length], first[length] + k * times, k, base, offset))
-            first[length] += k * times
-            offset += length * k
-        base += times
-    # At most a few rows for each length up to the capacity, whatever the corpus.
-    table = spark.createDataFrame(slots, "length long, low long, high long, k long, base long, off long")
-    ranked = numbered(pieces, ["length"], ["position", "piece"], sum(counts.values()),
-                      bucket=F.shiftright("position", 33))  # the partition that the row stood in
-    place = F.col("rank") - F.col("low")
-    return (
-        ranked.join(F.broadcast(table), "length")
-        .where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
-        .withColumn("sequence_id", F.col("base") + F.floor(place / F.col("k")))
-        .withColumn("offset", F.col("off") + F.pmod(place, F.col("k")) * F.col("length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+    for stretch in sorted(counts):
+        for filling, times in plan_sequences(counts[stretch], capacity):
+            offset = 0
+            for length, k in sorted(Counter(filling).items(), reverse=True):
+                runs += [(stretch, length, k, offset, base, times, i, min(i + RUN, times)) for i in range(0, times, RUN)]
+                offset += length * k
+            base += times
+    # A few rows for each length up to the capacity in each stretch, and one more for each RUN sequences.
+    plan = spark.createDataFrame(runs, "stretch int, length long, k long, off long, base long, times long, low long, high long")
+    slots = (
+        plan.select("*", F.explode(F.sequence("low", F.col("high") - 1)).alias("turn"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("nth"))
+        .select(
+            "stretch", "length", (F.col("base") + F.col("turn")).alias("sequence"), (F.col("off") + F.col("nth") * F.col("length")).alias("offset"),
+            ((F.col("turn") + 0.5) / F.col("times")).alias("time"),  # from 0 to 1 over the stretch
+        )
+    )
+    buckets = -(-total // ROWS_PER_BUCKET)
+    slots = numbered(slots, ["stretch", "length"], ["time", "sequence", "offset"], total, bucket=F.floor(F.col("time") * buckets))
+    ranked = numbered(pieces_in, ["stretch", "length"], ["position", "piece"], total, bucket=F.shiftright("position", 33))
+    placed = keep(ranked.join(slots.hint("merge"), ["stretch", "length", "rank"]), "placed-pieces")
+    order = numbered(
+        placed.groupBy("sequence").agg(F.min("position").alias("least")), [], ["least", "sequence"], total, "sequence_id",
+        bucket=F.shiftright("least", 33),
     )
+    return placed.join(order, "sequence").select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, position, sequence_id, offset`` for all pieces of ``docs``.
 
     A null text is an empty one, which is the closing id alone. Columns other
-    than ``doc_id`` and ``text`` are ignored; no rows give no rows.
+    than ``doc_id`` and ``text`` are ignored; no rows give no rows. ``docs`` may
+    read one table at most: store a join before packing it.
     """
-    return pack(keep(token_pieces(docs, tokenizer, capacity, with_ids=with_ids), "token-pieces"), capacity)
+    pieces = keep(token_pieces(docs, tokenizer, capacity, with_ids=with_ids), "token-pieces")
+    return pack(in_file_order(pieces), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
 """Mixing, sharding and the whole pipeline on small documents."""
 
+import random
+import tempfile
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from relgraph.llm.mixing import PERIOD, fair_period, in_mixed_order, mix, whole_parts
 from relgraph.llm.sharding import shard
 from relgraph.llm.stages import keep
+from tests.llm.samples import sentence
 
 
 def test_every_source_stays_within_one_block_of_its_share():
@@ -69,6 +75,33 @@ def test_copies_beyond_a_quota_are_spread(spark):
     assert set(sizes.values()) == {25}
 
 
+def test_sequences_follow_the_mixture(spark):
+    # Made-up texts; the sources differ in length, and the first files are the smallest.
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, rng.randint(5, 60) * (1 + i % 2)), "ab"[i % 4 == 0]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    stages = dict(corpus_pipeline.STAGES)
+    at = {r["doc_id"]: (r["slot"], r["place"]) for r in mix(docs, {"a": 1, "b": 1}, block_chars=2000).collect()}
+    mixed = sorted(docs.collect(), key=lambda r: at[r["doc_id"]])
+    path = tempfile.mkdtemp(prefix="relgraph-test-")
+    for k, (low, high) in enumerate([(0, 100), (100, 400), (400, 1200), (1200, 3000)]):
+        part = pa.table({c: [r[c] for r in mixed[low:high]] for c in docs.columns})
+        pq.write_table(part, f"{path}/part-{k:05}.parquet")
+    packed = stages["packing"](spark, spark.read.parquet(path), "").collect()
+    place = {r["doc_id"]: i for i, r in enumerate(mixed)}
+    assert [r["doc_id"] for r in sorted(packed, key=lambda r: (r["position"], r["piece"])) if not r["piece"]] == list(place)
+    least = defaultdict(lambda: len(rows))
+    for r in packed:
+        least[r["sequence_id"]] = min(least[r["sequence_id"]], place[r["doc_id"]])
+    assert sorted(least) == list(range(len(least)))
+    assert [least[i] for i in range(len(least))] == sorted(least.values())
+    source, tokens = {r[0]: r[2] for r in rows}, Counter()
+    for r in packed:
+        if r["sequence_id"] < len(least) // 10:
+            tokens[source[r["doc_id"]]] += r["length"]
+    assert abs(tokens["b"] / sum(tokens.values()) - 0.5) < 0.1
+
+
 def test_pipeline_stages_take_each_other_s_tables(spark, docs, no_docs, texts):
     table = docs
     for name, stage in corpus_pipeline.STAGES:
