@@ -4,7 +4,8 @@ Documents with equal texts are linked. They start on shards given by a hash of
 their id and then move, in rounds of balanced label propagation, to the shard
 where most of their neighbours are, as far as that shard's quota allows. All
 copies of a text that share a shard act alike, so the rounds work on one row
-for each text and shard. In the end documents that exceed a shard's quota,
+for each text and shard. Texts that full shards have turned away, and that are
+still split, then meet in shards with room. In the end documents that exceed a shard's quota,
 unlinked ones first, fill the places left elsewhere.
 """
 
@@ -42,7 +43,29 @@ def _settle(teams: DataFrame, quota: int, shards: int, rounds: int) -> DataFrame
         draw = F.pmod(F.xxhash64("text1", "text2", "home", F.lit(turn)), F.lit(1_000_000)) / 1e6
         goes = draw < F.array(*map(F.lit, chance))[F.col("goal")]
         spots = keep(wishes.withColumn("shard", F.when(goes, F.col("goal")).otherwise(F.col("shard"))).drop("goal"), "shard-teams")
-    return spots.select("text1", "text2", "home", "shard")
+    return _meet(spots, quota, shards).select("text1", "text2", "home", "shard")
+
+
+def _meet(spots: DataFrame, quota: int, shards: int) -> DataFrame:
+    """``spots`` with each text that is split, but fits a shard, moved whole to one that has room."""
+    key = ["text1", "text2"]
+    texts = spots.groupBy(*key).agg(F.sum("n").alias("copies"), F.min("shard").alias("low"), F.max("shard").alias("high"))
+    split = keep(texts.where((F.col("low") < F.col("high")) & (F.col("copies") <= quota)).select(*key, "copies"), "split-texts")
+    found = split.agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).first()
+    if not found["n"]:
+        return spots
+    loads = spots.join(split, key, "left_anti").groupBy("shard").agg(F.sum("n").alias("n")).collect()
+    load = {r["shard"]: r["n"] for r in loads}
+    room = [max(0, quota - load.get(i, 0)) for i in range(shards)]
+    # Texts in a row are dealt to the shards in proportion to their room.
+    at = F.col("before") * (sum(room) / found["copies"])
+    to, end = F.lit(max(range(shards), key=room.__getitem__)), sum(room)
+    for i in reversed(range(shards)):
+        if room[i]:
+            to = F.when(at < end, F.lit(i)).otherwise(to)
+            end -= room[i]
+    dealt = numbered(split, [], key, found["n"], "before", weight=F.col("copies")).select(*key, to.alias("to"))
+    return spots.join(dealt, key, "left").withColumn("shard", F.coalesce("to", "shard"))
 
 
 def shard(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:

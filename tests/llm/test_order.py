@@ -69,6 +69,23 @@ def test_shards_are_even_and_keep_copies_together(docs, no_docs, repeated, texts
     assert shard(no_docs).collect() == []
 
 
+def pairs_apart(spark, hot, pairs, alone, shards=8):
+    """How many of ``pairs`` texts with two copies are split, beside one text with ``hot`` copies."""
+    texts = ["same"] * hot + [f"pair {i // 2}" for i in range(2 * pairs)] + [f"text {i}" for i in range(alone)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    where, sizes = defaultdict(set), Counter()
+    for r in shard(docs, shards).collect():
+        where[texts[r["doc_id"]]].add(r["shard"])
+        sizes[r["shard"]] += 1
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    return sum(len(s) > 1 for text, s in where.items() if text.startswith("pair"))
+
+
+def test_copies_meet_where_there_is_room(spark):
+    assert pairs_apart(spark, hot=1000, pairs=600, alone=800) <= 8
+    assert pairs_apart(spark, hot=0, pairs=1000, alone=0) <= 16
+
+
 def test_copies_beyond_a_quota_are_spread(spark):
     docs = spark.createDataFrame([(i, "same" if i < 60 else f"text {i}") for i in range(100)], "doc_id long, text string")
     sizes = Counter(r["shard"] for r in shard(docs, 4).collect())
