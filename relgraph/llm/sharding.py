@@ -97,17 +97,17 @@ def shard(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFr
 
     moved = rows.join(settled, ["text1", "text2", "home"], "left")
     alone = F.col("shard").isNull()
+    # Copies of a text share a bucket. Linked documents come first, so the unlinked ones are the first to give way.
+    bucket = F.col("alone").cast("int") * 1_000_000 + F.pmod("text1", F.lit(max(1, total // 100_000))).cast("int")
     placed = numbered(
         moved.select("doc_id", "size", "text_crc32", "text1", alone.alias("alone"), F.coalesce("shard", "home").alias("shard")),
-        ["shard"], ["text1", "doc_id"], total, "slot",
-        # Linked documents come first, so the unlinked ones are the first to give way.
-        bucket=F.col("alone").cast("int") * 1_000_000 + F.pmod("text1", F.lit(max(1, total // 100_000))).cast("int"),
+        ["shard"], ["text1", "doc_id"], total, "slot", bucket=bucket,
     )
     placed = keep(placed, "shard-places")
     have = {r["shard"]: r["n"] for r in placed.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     stay = [min(have.get(i, 0), q) for i, q in enumerate(quotas)]
     quota = F.array(*map(F.lit, quotas))[F.col("shard")]
-    over = numbered(placed.where(F.col("slot") >= quota), [], ["text1", "doc_id"], total, "free")
+    over = numbered(placed.where(F.col("slot") >= quota), [], ["text1", "doc_id"], total, "free", bucket=bucket)
     to, at, begin = F.lit(None), F.lit(None), 0
     for i, q in enumerate(quotas):
         inside = (F.col("free") >= begin) & (F.col("free") < begin + q - stay[i])

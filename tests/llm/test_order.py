@@ -7,7 +7,10 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from relgraph.llm import sharding, stages
 from relgraph.llm.mixing import PERIOD, fair_period, in_mixed_order, mix, whole_parts
 from relgraph.llm.sharding import shard
 from relgraph.llm.stages import keep
@@ -86,6 +89,12 @@ def test_copies_meet_where_there_is_room(spark):
     assert pairs_apart(spark, hot=0, pairs=1000, alone=0) <= 16
 
 
+def test_displaced_copies_stay_together_in_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(stages, "ROWS_PER_BUCKET", 100)  # as if there were many rows
+    monkeypatch.setattr(sharding, "_settle", lambda teams, *_: teams.select("text1", "text2", "home", F.lit(0).alias("shard")))
+    assert pairs_apart(spark, hot=0, pairs=400, alone=0, shards=4) <= 4
+
+
 def test_copies_beyond_a_quota_are_spread(spark):
     docs = spark.createDataFrame([(i, "same" if i < 60 else f"text {i}") for i in range(100)], "doc_id long, text string")
     sizes = Counter(r["shard"] for r in shard(docs, 4).collect())
@@ -97,14 +106,13 @@ def test_sequences_follow_the_mixture(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, rng.randint(5, 60) * (1 + i % 2)), "ab"[i % 4 == 0]) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    stages = dict(corpus_pipeline.STAGES)
     at = {r["doc_id"]: (r["slot"], r["place"]) for r in mix(docs, {"a": 1, "b": 1}, block_chars=2000).collect()}
     mixed = sorted(docs.collect(), key=lambda r: at[r["doc_id"]])
     path = tempfile.mkdtemp(prefix="relgraph-test-")
     for k, (low, high) in enumerate([(0, 100), (100, 400), (400, 1200), (1200, 3000)]):
         part = pa.table({c: [r[c] for r in mixed[low:high]] for c in docs.columns})
         pq.write_table(part, f"{path}/part-{k:05}.parquet")
-    packed = stages["packing"](spark, spark.read.parquet(path), "").collect()
+    packed = dict(corpus_pipeline.STAGES)["packing"](spark, spark.read.parquet(path), "").collect()
     place = {r["doc_id"]: i for i, r in enumerate(mixed)}
     assert [r["doc_id"] for r in sorted(packed, key=lambda r: (r["position"], r["piece"])) if not r["piece"]] == list(place)
     least = defaultdict(lambda: len(rows))
