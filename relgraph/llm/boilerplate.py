@@ -8,8 +8,8 @@ same leaf share a template, and a leaf is one hash.
 Copies of a whole document make each of its lines recur as well. Those are no
 boilerplate: the documents that hold them consist of recurring lines, while
 boilerplate stands in documents that are otherwise different. A template is
-dropped only if, over its documents, recurring lines make up a small share of
-the words on average.
+dropped only if enough different texts hold it in which recurring lines make up
+a small share of the words. Then it goes from copied documents too.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_tok
                     max_share: float = MAX_RECURRING_SHARE) -> DataFrame:
     """``doc_id, text_hash, lines``: the numbers of the lines to drop from each document.
 
-    A template is counted once for each document that holds it. Lines of fewer
+    A template is dropped if ``min_documents`` different texts hold it in which
+    recurring lines have a share of less than ``max_share``. Lines of fewer
     than ``min_tokens`` tokens are left alone, as short sentences recur by chance.
     """
     lines = keep(parsed_lines(docs), "lines")
@@ -63,9 +64,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_tok
         .join(words, _ROW).select(*_ROW, (F.col("words") / F.col("all_words")).alias("share"))
     )
     dropped = (
-        found.select(*_ROW, "template").join(share, _ROW)
-        .groupBy("template").agg(F.avg("share").alias("share"))
-        .where(F.col("share") < max_share).select("template")
+        found.select(*_ROW, "template").join(share.where(F.col("share") < max_share), _ROW)
+        .select("template", "text_hash").distinct()
+        .groupBy("template").agg(F.count("*").alias("n"))
+        .where(F.col("n") >= min_documents).select("template")
     )
     return long.join(dropped, "template").groupBy(*_ROW).agg(F.array_sort(F.collect_set("line")).alias("lines"))
 

@@ -105,3 +105,12 @@ def test_only_lines_shared_by_different_documents_are_cut(spark):
         want = "\n".join(x for x in lines if x != note and not x.startswith("Page")) if i < 15 or i == 52 else text
         assert (found[i]["text"], found[i]["line"]) == (want, line)
     assert without_boilerplate(docs.limit(0)).collect() == []
+
+
+def test_copies_do_not_shield_the_boilerplate_they_hold(spark):
+    rng = random.Random(6)
+    note = "Licensed under the made-up terms of testers"
+    copy = "\n".join(sentence(rng, 9) for _ in range(8))
+    texts = [sentence(rng, 60) for _ in range(15)] + [copy] * 40
+    docs = spark.createDataFrame([(i, f"{text}\n{note}") for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in without_boilerplate(docs).collect()} == dict(enumerate(texts))
