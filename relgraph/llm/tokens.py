@@ -37,6 +37,10 @@ LONGEST_FREQUENT = 24
 # Entries that a worker caches before it starts afresh.
 CACHED = 600_000
 
+# The fast encoder's regular expression overflows its stack on runs of about a
+# million white-space characters, so texts with a run of this length avoid it.
+LONG_SPACE = re.compile(r"\s{50000}")
+
 # How the tokenizer cuts a text, written for Python's re module.
 PRETOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 # Characters that re may class differently (numbers that are no digits, rare
@@ -116,7 +120,8 @@ def fast_ids(tokenizer: str) -> Callable[[str], list[int]]:
     """A function from a text to its ids, for work that needs the ids of every token.
 
     It runs the same vocabulary in tiktoken, which is faster on whole texts, and
-    leaves texts with unusual characters or special strings to tokenizers.
+    leaves texts with unusual characters, special strings or very long runs of
+    white space to tokenizers.
     """
     import tiktoken
 
@@ -128,7 +133,7 @@ def fast_ids(tokenizer: str) -> Callable[[str], list[int]]:
     fast = tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def ids(text: str) -> list[int]:
-        if UNUSUAL.search(text) or any(s in text for s in encoder.special):
+        if UNUSUAL.search(text) or LONG_SPACE.search(text) or any(s in text for s in encoder.special):
             return encoder.library.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
