@@ -45,11 +45,11 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 class TextSlice:
     """Words of consecutive texts: byte spans, hashes and the first word of each text."""
 
-    def __init__(self, first: int, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, first: int, data: np.ndarray, offsets: np.ndarray, lower: bool = False, spaces: np.ndarray = IS_SPACE):
         self.first = first  # row of the batch that the slice begins with
         self.data = data
         self.offsets = offsets  # byte offsets of the texts, one more than texts
-        space = IS_SPACE[data]
+        space = spaces[data]
         begins = ~space
         begins[1:] &= space[:-1]
         heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -67,12 +67,16 @@ class TextSlice:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def lowered(self) -> np.ndarray:
+        """The texts' bytes as words compare them: in lower case, if that was asked for."""
+        return LOWER[self.data] if self._lower else self.data
+
     def hashes(self, which: int = 0) -> np.ndarray:
         """A 64-bit hash per word; ``which`` 0 or 1 picks one of two independent functions."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
         lengths = self.ends - self.starts
-        data = (LOWER[self.data] if self._lower else self.data)[~self._space]
+        data = self.lowered()[~self._space]
         first = np.cumsum(lengths) - lengths
         place = np.arange(len(data)) - np.repeat(first, lengths)
         values = _BYTE_VALUES[data] * _powers(_SEEDS[which] | np.uint64(1), int(lengths.max()))[place]
@@ -91,8 +95,11 @@ def runs(hashes: np.ndarray, k: int, which: int = 0) -> np.ndarray:
     return mix(out)
 
 
-def slices(texts: pa.Array, lower: bool = False) -> Iterator[TextSlice]:
-    """Cut a string column into slices of about ``SLICE_BYTES``; a null is an empty text."""
+def slices(texts: pa.Array, lower: bool = False, spaces: np.ndarray = IS_SPACE) -> Iterator[TextSlice]:
+    """Cut a string column into slices of about ``SLICE_BYTES``; a null is an empty text.
+
+    ``spaces`` tells for each byte value whether it parts words.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.fill_null("").cast(pa.large_string())
@@ -105,5 +112,5 @@ def slices(texts: pa.Array, lower: bool = False) -> Iterator[TextSlice]:
     while row < len(texts):
         to = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
         to = min(max(to, row + 1), len(texts))
-        yield TextSlice(row, data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row], lower)
+        yield TextSlice(row, data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row], lower, spaces)
         row = to
