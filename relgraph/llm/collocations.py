@@ -7,9 +7,8 @@ of k + 1 words; their occurrences are counted by group over the whole corpus,
 and only those of frequent groups stay in the next relation. So each relation is
 a table that is smaller than the one before.
 
-A row of a relation holds the occurrences in a few megabytes of text as sorted
-arrays, so the merge takes one pass over the row and nothing but counts is
-shuffled. Words are known by 64-bit ids that depend on the language too. The
+A row of a relation holds the occurrences in a stretch of text as sorted arrays,
+so the merge takes one pass over the row and nothing but counts is shuffled. Words are known by 64-bit ids that depend on the language too. The
 semi-join with the frequent groups goes through a bitmap of their hashed ids,
 whose size is bounded. What it lets through by chance costs time, but changes no
 result: every count is taken by the phrase's words in the end.
@@ -37,7 +36,11 @@ UNKNOWN = "und"
 FILTER_BITS = 32
 LEAST_FILTER, LARGEST_FILTER = 20, 29
 # Groups that a task counts before it hands them on.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
+# Occurrences in a row of a relation, unless one piece of text has more, and bytes
+# that are read from its table at once. Both bound memory only.
+ROW = 1 << 16
+READ_AT_ONCE = 16 << 20
 
 _CUTS = np.zeros(256, bool)
 _CUTS[[*b".,;:!?", *range(10, 14)]] = True
@@ -117,7 +120,12 @@ def first_relation(docs: DataFrame, frequent: np.ndarray, which: int = 0) -> Dat
                 apart = np.diff(cuts, prepend=cuts[:1]) + np.diff(row, prepend=row[:1]) > 0
                 places = np.arange(len(ids)) + np.cumsum(apart)
                 here = _passes(ids, shared.value)
-                yield _relation(places[here], ids[here], np.ones(here.sum(), bool))
+                pieces = places[apart]  # where pieces begin, except for the first
+                ends = pieces[np.searchsorted(pieces, np.arange(ROW, len(ids), ROW)).clip(max=len(pieces) - 1)] if len(pieces) else []
+                places, ids = places[here], ids[here]
+                cuts = np.unique(np.searchsorted(places, ends))
+                for some, words in zip(np.split(places, cuts), np.split(ids, cuts)):
+                    yield _relation(some, words, np.ones(len(some), bool))
 
     return docs.select("text", "lang").mapInArrow(occurrences, _RELATION)
 
@@ -238,11 +246,12 @@ def collocations(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_C
         which = 1
         words = keep(word_counts(docs, which), "words")
         frequent = words.where(F.col("n") >= min_count)
-    relation = keep(first_relation(docs, id_filter(frequent), which), "occurrences")
+    blocks = {"parquet.block.size": READ_AT_ONCE}
+    relation = keep(first_relation(docs, id_filter(frequent), which), "occurrences", blocks)
     counts = frequent.select(F.array("id").alias("words"), F.col("n").alias("a"))
     for length in range(2, longest + 1):
         groups = keep(candidate_counts(relation, length).where(F.col("n") >= min_count), "frequent-groups")
-        relation = keep(next_relation(relation, length, id_filter(groups)), "occurrences")
+        relation = keep(next_relation(relation, length, id_filter(groups)), "occurrences", blocks)
         counts = counts.union(phrase_counts(relation, length).where(F.col("a") >= min_count))
     counts = keep(counts, "phrase-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))

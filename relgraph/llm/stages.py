@@ -15,15 +15,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+def keep(df: DataFrame, name: str, options: dict[str, object] | None = None) -> DataFrame:
     """Write ``df`` as a table in the shared work folder and return it as read back.
 
     Later steps read the files instead of computing ``df`` again, whichever
-    executors are lost meanwhile.
+    executors are lost meanwhile. ``options`` are those of the Parquet writer.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -59,6 +59,7 @@ def test_phrases_are_those_of_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(collocations, "LEAST_FILTER", 15)
     monkeypatch.setattr(collocations, "LARGEST_FILTER", 15)
     monkeypatch.setattr(collocations, "COUNTED", 50)
+    monkeypatch.setattr(collocations, "ROW", 40)
     assert sorted(map(tuple, collocations.collocations(docs, min_count=12, top=30).collect())) == want
 
 
