@@ -17,12 +17,15 @@ def aggregate_messages(
     agg: Column,
     to_src: Column | None = None,
     to_dst: Column | None = None,
+    by: Column | None = None,
 ) -> DataFrame:
     """``id`` and the aggregate ``agg`` of the ``msg`` column sent to it.
 
     ``to_src`` and ``to_dst`` are expressions over the triplet structs
     ``src``, ``edge`` and ``dst``; ``agg`` reads ``F.col("msg")``. Vertices
-    that receive nothing get no row.
+    that receive nothing get no row. With ``by``, an expression that reads
+    ``F.col("msg")`` too, each vertex gets one row for each of its values, which
+    are in the column ``by``.
     """
     if to_src is None and to_dst is None:
         raise ValueError("give to_src, to_dst or both")
@@ -33,4 +36,4 @@ def aggregate_messages(
     if to_src is not None:
         parts.append(t.select(F.col("src.id").alias("id"), to_src.alias("msg")))
     msgs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return msgs.groupBy("id").agg(agg)
+    return msgs.groupBy("id", *([] if by is None else [by.alias("by")])).agg(agg)

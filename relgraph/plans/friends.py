@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.operators.communities import communities
+from relgraph.operators.cores import core_numbers
 from relgraph.plans.social import SocialGraph, load_social
 
 
@@ -41,6 +42,16 @@ def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities(g.members.select("id"), g.edges)
 
 
+def member_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each member sits in the closely connected heart of the network.
+
+    A member with core number k belongs to a group in which everyone has k
+    friends. That tells well-rooted members from those with many loose contacts.
+    """
+    g = load_social(spark, data_dir)
+    return core_numbers(g.members.select("id"), g.edges)
+
+
 MEMBER_NEIGHBOUR_PROFILE_SQL = """
 WITH m AS (SELECT DISTINCT id, age, city FROM members),
 f AS (SELECT src_id AS a, dst_id AS b FROM friendships UNION SELECT dst_id, src_id FROM friendships),
