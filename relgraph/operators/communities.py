@@ -4,8 +4,10 @@ Modularity compares the share of links inside the groups with the share that
 vertices of the same degrees would have if linked at random. After Blondel et
 al., "Fast unfolding of communities in large networks" (2008), every vertex
 moves to the neighbouring group where it adds most; then each group becomes one
-vertex, and the groups are grouped in turn. All vertices decide at once in a
-Spark job for each turn. Only half of them, drawn anew each time, may move, so
+vertex, and the groups are grouped in turn. Groups joined early are never parted
+that way, so in the end single vertices move between the final groups again,
+which mends most of what the early turns got wrong. All vertices decide at once
+in a Spark job for each turn. Only half of them, drawn anew each time, may move, so
 two neighbours don't keep swapping places.
 """
 
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 from relgraph.operators.components import connected_components
 from relgraph.runtime import written
 
-# Turns for each size of graph, and the share of vertices that have to move for another.
-MAX_TURNS = 6
-LEAST_MOVED = 0.01
+# Turns go on while more than this share of the vertices want to move: in graphs of
+# groups, whose faults the last turns mend, and in those last turns.
+COARSE, FINE = 0.4, 0.01
+# They also end after so many turns without fewer of them than ever before.
+PATIENCE = 5
 
 
 def modularity(links: DataFrame, groups: DataFrame) -> float:
@@ -55,6 +59,21 @@ def _moved(edges: DataFrame, state: DataFrame, total: float, turn: int) -> DataF
     )
 
 
+def _settled(edges: DataFrame, state: DataFrame, total: float, share: float) -> DataFrame:
+    """``id, k, c`` after as many turns as it takes until at most ``share`` of the vertices want to move."""
+    size, fewest, waited, turn = state.count(), float("inf"), 0, 0
+    while waited < PATIENCE:
+        turn += 1
+        after = written(_moved(edges, state, total, turn), "group-state")
+        state = after.drop("moved")
+        moved = after.where("moved").count()
+        if moved <= share * size:
+            break
+        waited = 0 if moved < fewest else waited + 1
+        fewest = min(fewest, moved)
+    return state
+
+
 def communities(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``id, community`` for every vertex; ``community`` is the least id in it.
 
@@ -69,15 +88,10 @@ def communities(vertices: DataFrame, links: DataFrame) -> DataFrame:
     edges = both.withColumn("w", F.lit(1.0))
     # Every vertex with the group it is in so far; the groups are the vertices of the next graph.
     groups = written(both.groupBy(F.col("src").alias("id")).agg(F.count("*").cast("double").alias("k")).withColumn("c", F.col("id")), "groups")
-    size, turn = groups.count(), 0
+    size = groups.count()
     while size:
         state = written(groups.groupBy(F.col("c").alias("id")).agg(F.sum("k").alias("k")).withColumn("c", F.col("id")), "group-state")
-        for _ in range(MAX_TURNS):
-            turn += 1
-            after = written(_moved(edges, state, total, turn), "group-state")
-            state = after.drop("moved")
-            if after.where("moved").count() <= LEAST_MOVED * size:
-                break
+        state = _settled(edges, state, total, COARSE)
         step = state.select(F.col("id").alias("c"), F.col("c").alias("_next"))
         groups = written(groups.join(step, "c").select("id", "k", F.col("_next").alias("c")), "groups")
         before, size = size, state.select("c").distinct().count()
@@ -90,6 +104,7 @@ def communities(vertices: DataFrame, links: DataFrame) -> DataFrame:
             .groupBy(F.col("_src").alias("src"), F.col("_dst").alias("dst")).agg(F.sum("w").alias("w")),
             "group-links",
         )
+    groups = _settled(both.withColumn("w", F.lit(1.0)), groups, total, FINE)
     at = lambda end: groups.select(F.col("id").alias(end), F.col("c").alias(f"_{end}"))
     inside = both.join(at("src"), "src").join(at("dst"), "dst").where("_src = _dst").select("src", "dst")
     found = written(connected_components(vertices, inside).withColumnRenamed("component", "community"), "communities")

@@ -204,13 +204,15 @@ def warm_introductions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = cut_lineage(_hop_and_warm(net))
     label = id_with_name(F.col("id"), F.col("name"))
     names = net.nodes.select("id", "name")
-    out = label_paths(pairs, ["source", "target"], "hop_path", names, label, "_hop_items")
-    out = label_paths(out, ["source", "target"], "warm_path", names, label, "_warm_items")
+    # Both chains get their names in one pass; no list is empty.
+    both = pairs.withColumn("_both", F.concat("hop_path", "warm_path"))
+    out = label_paths(both, ["source", "target"], "_both", names, label, "_items")
+    items = lambda begin, path: F.slice("_items", begin, F.size(path))
     return out.select(
         "source", "source_name", "target", "target_name",
         hop_status(F.col("hops")).alias("status"),
-        "hops", "hop_path", chain_text(F.col("_hop_items")).alias("hop_chain"),
-        "cost", "cost_hops", "warm_path", chain_text(F.col("_warm_items")).alias("warm_chain"),
+        "hops", "hop_path", chain_text(items(F.lit(1), "hop_path")).alias("hop_chain"),
+        "cost", "cost_hops", "warm_path", chain_text(items(F.size("hop_path") + 1, "warm_path")).alias("warm_chain"),
     )
 
 

@@ -47,7 +47,8 @@ def attempt_features(outcomes: DataFrame, ties: DataFrame, interactions: DataFra
         F.avg("strength").alias("mean_cost"),
         *[F.count_if(F.col("rel") == k).alias(f"kind_{k.lower()}") for k in TIE_KINDS],
     )
-    contact = interactions.select(
+    events = first_delivery(interactions.select("event_id", "ts", "ingested_at", "src", "dst", "channel", "duration_min"))
+    contact = events.select(
         *pair_columns(), "ts",
         (normalised_channel(F.col("channel")) == MEETING).cast("int").alias("_meeting"),
         plausible_duration(F.col("duration_min")).alias("_minutes"),

@@ -122,16 +122,17 @@ _EMPTY = "\u0001"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE") -> DataFrame:
     """Read a headed CSV file or folder with a declared schema (no inference).
 
-    Columns bind by position, and a missing path raises an error when the read
-    is planned. Malformed cells become NULL; with the mode ``FAILFAST`` they are
+    Columns bind by the names in the header, in any order; others are ignored. A
+    missing column or path raises an error when the read is planned, and a file
+    with another header than its neighbours when it is read. Malformed cells become NULL; with the mode ``FAILFAST`` they are
     an error. Text may hold line breaks, so a file is read by one task: large
     exports should be folders of many files. An empty cell is NULL, a quoted
     empty one is empty text.
     """
-    rows = (
-        spark.read.options(**CSV_FORMAT, multiLine=True, lineSep="\n", emptyValue=_EMPTY, mode=mode)
-        .schema(schema).csv(path)
-    )
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, lineSep="\n", emptyValue=_EMPTY, mode=mode, enforceSchema=False)
+    declared = {f.name: f for f in schema}
+    found = [declared.get(c, T.StructField(c, T.StringType())) for c in reader.csv(path).columns]
+    rows = reader.schema(T.StructType(found)).csv(path).select(*declared)
     text = [f.name for f in schema if f.dataType == T.StringType()]
     return rows.withColumns({c: F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)) for c in text})
 

@@ -8,7 +8,7 @@ from relgraph.operators.closure import reachable_pairs
 from relgraph.operators.communities import communities, modularity
 from relgraph.plans import friends, organisation, social
 from relgraph.plans.exports import EXPORTED, ingest_csv_exports
-from relgraph.sources.tables import FORMAT_CONF, csv_path, read_table, write_csv
+from relgraph.sources.tables import CSV_FORMAT, FORMAT_CONF, SCHEMAS, csv_path, read_csv, read_table, write_csv
 
 
 def test_two_cliques_with_one_link_are_two_communities(spark):
@@ -23,8 +23,9 @@ def test_two_cliques_with_one_link_are_two_communities(spark):
     assert all(r.id == r.community for r in alone.collect())
 
 
-def test_member_communities_are_as_close_knit_as_cities(spark, data_root):
-    folder = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_member_communities_are_as_close_knit_as_cities(spark, data_root, size):
+    folder = f"{data_root}/{size}"
     g = social.load_social(spark, folder)
     pairs = friends.friend_pairs(g)
     found = friends.member_communities(spark, folder)
@@ -81,6 +82,18 @@ def test_csv_keeps_unusual_text(spark, scratch):
         spark.conf.unset(FORMAT_CONF)
 
 
+def test_csv_columns_bind_by_name(spark, scratch):
+    rows = spark.createDataFrame([(1, "Ann", 30, "Ulm"), (2, None, None, "Bonn")], "id long, name string, age int, city string")
+    schema = SCHEMAS["members"]
+    swapped = write_csv(rows.select("city", "id", F.lit("x").alias("extra"), "name", "age"), f"{scratch}/swapped")
+    assert sorted(read_csv(spark, swapped, schema).collect()) == sorted(rows.collect())
+    with pytest.raises(AnalysisException):
+        read_csv(spark, write_csv(rows.drop("age"), f"{scratch}/short"), schema)
+    rows.select("name", "id", "age", "city").write.mode("append").options(**CSV_FORMAT).csv(swapped)
+    with pytest.raises(Exception, match="CSV header"):
+        read_csv(spark, swapped, schema).collect()
+
+
 def test_queries_read_csv_folders(spark, data_root, exports):
     want = sorted(map(tuple, organisation.org_undirected_edges(spark, f"{data_root}/odd").collect()), key=repr)
     spark.conf.set(FORMAT_CONF, "csv")
