@@ -1,9 +1,11 @@
 """Drop lines that recur across documents, such as licence notes and page furniture.
 
 Lines are parsed down a tree of fixed depth: by their number of tokens, then by
-their leading tokens, where a token with a digit counts as a variable field.
-What follows the leading tokens is variable too. So all lines that reach the
-same leaf share a template, and a leaf is one hash.
+their leading tokens, where a token with a digit counts as a variable field. The
+lines that reach a leaf are then told apart by their other tokens. A token that
+enough texts have in the same place is fixed, any other one a variable field. Lines
+with the same fixed tokens share a template, if half of those other tokens and half
+of all are fixed.
 
 Copies of a whole document make each of its lines recur as well. Those are no
 boilerplate: the documents that hold them consist of recurring lines, while
@@ -20,78 +22,116 @@ from pyspark.sql import functions as F
 from relgraph.llm.stages import documents, keep
 
 DEPTH = 6
-MIN_TOKENS = 4
 MIN_DOCUMENTS = 10
 MAX_RECURRING_SHARE = 0.4
+# Lines of fewer tokens recur by chance, so this share of all different texts has to hold them.
+SHORT_TOKENS = 4
+SHORT_SHARE = 0.005
 
 SPACES = r"[\x20\x09\x0B-\x0D]+"
 _ROW = ["doc_id", "text_hash"]
 
 
 def parsed_lines(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``doc_id, text_hash, line, n_tokens, template`` for every line with a token.
+    """``doc_id, text_hash, line, n_tokens, leaf, lead_fixed, rest, rest_hash`` for every line with a token.
 
-    Lines are numbered from 0. Together, ``doc_id`` and ``text_hash`` tell rows
-    of ``docs`` apart, unless they are the same.
+    Lines are numbered from 0. ``lead_fixed`` counts the leading tokens that are
+    no variable fields, ``rest`` has the tokens after them. Together, ``doc_id``
+    and ``text_hash`` tell rows of ``docs`` apart, unless they are the same.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    words = F.trim(F.regexp_replace("raw", SPACES, " "))
-    lead = F.regexp_replace(F.substring_index("words", " ", depth), "[^ ]*[0-9][^ ]*", "<*>")
+    lead = F.substring_index("words", " ", depth)
+    masked = F.regexp_replace(lead, "[^ ]*[0-9][^ ]*", "\n")
+    tokens = lambda c: F.length(c) - F.length(F.replace(c, F.lit(" "), F.lit(""))) + 1
     return (
-        lines.select(*_ROW, "line", words.alias("words"))
+        lines.select(*_ROW, "line", F.trim(F.regexp_replace("raw", SPACES, " ")).alias("words"))
         .where(F.col("words") != "")
-        .withColumn("n_tokens", F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1)
-        .select(*_ROW, "line", "n_tokens", F.xxhash64("n_tokens", lead).alias("template"))
+        .select(*_ROW, "line", "words", tokens(F.col("words")).alias("n_tokens"), masked.alias("lead"), F.length(lead).alias("to"))
+        .select(
+            *_ROW, "line", "n_tokens", F.xxhash64("n_tokens", "lead").alias("leaf"),
+            (tokens(F.col("lead")) - F.length("lead") + F.length(F.replace("lead", F.lit("\n"), F.lit("")))).alias("lead_fixed"),
+            F.expr("substr(words, to + 2)").alias("rest"),
+        )
+        .withColumn("rest_hash", F.xxhash64("rest"))
     )
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_tokens: int = MIN_TOKENS,
-                    max_share: float = MAX_RECURRING_SHARE) -> DataFrame:
+def with_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``doc_id, text_hash, line, n_tokens, template`` for the lines that may share a template with others."""
+    leaves = lines.select("leaf", "text_hash").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    found = keep(lines.join(leaves.select("leaf"), "leaf"), "lines-in-leaves")
+    form = ["leaf", "rest_hash"]
+    forms = (
+        found.groupBy(*form, "text_hash").agg(*(F.first(c).alias(c) for c in ("rest", "n_tokens", "lead_fixed")))
+        .groupBy(*form).agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("rest", "n_tokens", "lead_fixed")))
+    )
+    forms = keep(forms, "line-forms")
+    tokens = forms.where("rest <> ''").select(*form, "n", F.posexplode(F.split("rest", " ")).alias("place", "token"))
+    here = ["leaf", "place", "token"]
+    fixed = (
+        tokens.where(~F.col("token").rlike("[0-9]"))
+        .groupBy(*here).agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select(*here)
+    )
+    kept = tokens.join(fixed, here).groupBy(*form).agg(
+        F.count("*").alias("fixed"), F.bit_xor(F.xxhash64("place", "token")).alias("tokens")
+    )
+    fixed_tokens, others = F.coalesce("fixed", F.lit(0)), F.greatest(F.col("n_tokens") - DEPTH, F.lit(0))
+    alike = (2 * fixed_tokens >= others) & (2 * (F.col("lead_fixed") + fixed_tokens) >= F.col("n_tokens"))
+    templates = forms.join(kept, form, "left").where(alike).select(*form, F.xxhash64("leaf", "tokens").alias("template"))
+    return found.join(templates, form).select(*_ROW, "line", "n_tokens", "template")
+
+
+def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_RECURRING_SHARE,
+                    short_share: float = SHORT_SHARE) -> DataFrame:
     """``doc_id, text_hash, lines``: the numbers of the lines to drop from each document.
 
     A template is dropped if ``min_documents`` different texts hold it in which
-    recurring lines have a share of less than ``max_share``. Lines of fewer
-    than ``min_tokens`` tokens are left alone, as short sentences recur by chance.
+    recurring lines have a share of less than ``max_share``. One of fewer than
+    ``SHORT_TOKENS`` tokens needs ``short_share`` of all different texts besides.
     """
     lines = keep(parsed_lines(docs), "lines")
-    long = lines.where(F.col("n_tokens") >= min_tokens)
-    once = long.groupBy(*_ROW, "template").agg(F.sum("n_tokens").alias("words"))
-    often = once.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("template")
-    found = keep(once.join(often, "template"), "recurring-lines")
+    found = keep(with_templates(lines, min_documents), "recurring-lines")
     words = lines.groupBy(*_ROW).agg(F.sum("n_tokens").alias("all_words"))
+    texts = lines.select("text_hash").distinct().count()
+    enough = F.when(F.col("n_tokens") < SHORT_TOKENS, F.greatest(F.lit(short_share * texts), F.lit(min_documents))).otherwise(min_documents)
+    held = found.select("text_hash", "template", "n_tokens").distinct().groupBy("template", "n_tokens").agg(F.count("*").alias("n"))
+    often = keep(found.join(held.where(F.col("n") >= enough).select("template"), "template"), "recurring-lines")
     share = (
-        found.groupBy(*_ROW).agg(F.sum("words").alias("words"))
+        often.groupBy(*_ROW).agg(F.sum("n_tokens").alias("words"))
         .join(words, _ROW).select(*_ROW, (F.col("words") / F.col("all_words")).alias("share"))
     )
     dropped = (
-        found.select(*_ROW, "template").join(share.where(F.col("share") < max_share), _ROW)
-        .select("template", "text_hash").distinct()
-        .groupBy("template").agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_documents).select("template")
+        often.join(share.where(F.col("share") < max_share), _ROW)
+        .select("template", "text_hash", "n_tokens").distinct()
+        .groupBy("template", "n_tokens").agg(F.count("*").alias("n"))
+        .where(F.col("n") >= enough).select("template")
     )
-    return long.join(dropped, "template").groupBy(*_ROW).agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    return often.join(dropped, "template").groupBy(*_ROW).agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
-def without_boilerplate(docs: DataFrame, **limits: float) -> DataFrame:
-    """``docs`` with recurring lines cut out of ``text``, and ``n_dropped_lines``.
+def without_boilerplate(docs: DataFrame, count_as: str | None = None, **limits: float) -> DataFrame:
+    """``docs`` with recurring lines cut out of ``text``.
 
     All rows and their other columns stay; ``n_chars``, if there is one, follows
     the text. A null text stays null, and a text of nothing but boilerplate
-    becomes empty. ``limits`` are those of ``recurring_lines``.
+    becomes empty. ``count_as`` names a new column for the number of lines that
+    a text has lost. ``limits`` are those of ``recurring_lines``.
     """
-    drop = recurring_lines(docs.select("doc_id", "text"), **limits).select(
-        F.col("doc_id").alias("_drop_id"), F.col("text_hash").alias("_drop_hash"), F.col("lines").alias("_drop")
-    )
-    here = docs.join(
-        drop.hint("merge"), docs["doc_id"].eqNullSafe(F.col("_drop_id")) & (F.xxhash64(docs["text"]) == F.col("_drop_hash")), "left"
-    ).withColumn("_lines", F.split("text", "\n"))
-    left = F.filter("_lines", lambda _, i: ~F.array_contains("_drop", i))
-    out = here.withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+    drop = recurring_lines(docs.select("doc_id", "text"), **limits)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"))
+    here = rows.join(
+        drop.hint("merge"), rows["row.doc_id"].eqNullSafe(drop["doc_id"]) & (rows["text_hash"] == drop["text_hash"]), "left"
+    ).select("row", "lines")
+    left = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("lines", i))
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
-    return out.select(*docs.columns, F.coalesce(F.size("_drop"), F.lit(0)).alias("n_dropped_lines"))
+        new["n_chars"] = F.length(text).cast(dict(docs.dtypes)["n_chars"])
+    count = [F.coalesce(F.size("lines"), F.lit(0)).alias(count_as)] if count_as else []
+    return here.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns), *count)
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that recur in ten or more different ones."""
-    return without_boilerplate(documents(spark, data_dir)).select("doc_id", "text", "n_chars", "n_dropped_lines")
+    """All documents without the lines that recur in ten or more different ones, and short ones that recur in many."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "n_chars")
+    return without_boilerplate(docs, count_as="n_dropped_lines")

@@ -6,16 +6,18 @@ plans on those counts alone (at most ``capacity`` numbers, however large the
 corpus), and Spark then hands every piece its place by its rank among the
 pieces of equal length.
 
-Sequences keep the order of the documents: the corpus is planned in stretches,
-every kind of filling is spread evenly over its stretch, so the pieces of a
-sequence stood near each other, and sequences are numbered by the first of their
-pieces.
+Sequences follow the order of the documents: every kind of filling is spread
+evenly over the corpus, shorter pieces join a longer one that stood near them, and
+sequences are numbered by the first of their pieces.
 
 The plan is a bin completion search: take the largest length left, list the
 undominated fillings of the room beside it, and go down the best of them
-first, each as many times as the counts allow. Branches whose waste rules out
-a better result than the best so far are cut. A best-fit packing is the first
-result to beat, so the plan is never worse than best fit.
+first, each as many times as the counts allow. A filling of few long pieces keeps
+the short ones, which fit anywhere, for later. So the search is run with several
+bounds on the waste of a sequence, and takes the fewest pieces within the bound.
+Branches whose waste rules out a better result than the best so far are cut. A
+best-fit packing is the first result to beat, so the plan is never worse than
+best fit.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -38,15 +40,13 @@ from relgraph.llm.tokens import fast_ids, read_tokenizer, tokenizer_path
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
-# Search effort: branches tried after the first complete plan, fillings listed
-# for each sequence, and steps spent on listing them.
-BRANCHES = 50
-FILLINGS = 3
-LISTING = 300
-# Stretches of the corpus that are planned apart, and sequences in each at least:
-# a stretch may end with a sequence that is not full.
-STRETCHES = 16
-STRETCH_SEQUENCES = 100
+# Bounds on the waste in a sequence, as shares of its capacity, in the order they are tried.
+WASTE = (0.008, 0.012, 0.006, 0.004, 0.02, 0.0)
+# Search effort for each bound: branches tried, and fillings listed for each sequence.
+BRANCHES = 3
+FILLINGS = 2
+# Multiples of the golden ratio, without their whole part, spread evenly over 0 to 1.
+GOLDEN = (5**0.5 - 1) / 2
 # Sequences that one row of the plan stands for at most.
 RUN = 100_000
 
@@ -78,100 +78,82 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]
     return [(filling, n) for group in groups.values() for filling, n in group.items()]
 
 
-def fillings(counts: np.ndarray, room: int, limit: int = FILLINGS, steps: int = LISTING) -> list[Filling]:
-    """Undominated ways to fill ``room``, least waste first.
+def fillings(counts: np.ndarray, room: int, waste: int, limit: int = FILLINGS) -> list[Filling]:
+    """Undominated ways to fill ``room``: those of the fewest pieces that leave at most ``waste``, fullest first.
 
     A filling is dominated if a piece could still be added to it, or one of its
-    pieces exchanged for a longer one. Going down from the longest piece that
-    fits and adding until nothing fits yields only such candidates to compare.
+    pieces exchanged for a longer one. So of all with the same number of pieces
+    only the fullest count. If none keeps within ``waste``, the fullest of all is
+    the only one.
     """
-    found: dict[Filling, int] = {}
     lengths = np.flatnonzero(counts[: room + 1])[::-1].tolist()
-    if not lengths:
-        return [()]
-    ascending = [-x for x in lengths]
-    there = counts.tolist()
-    left = steps
-    stack: list[tuple[int, int, Filling]] = [(0, room, ())]
-    while stack and left > 0:
-        at, free, chosen = stack.pop()
-        left -= 1
-        at = bisect_left(ascending, -free, at) if free else len(lengths)
-        while at < len(lengths) and chosen.count(lengths[at]) >= there[lengths[at]]:
-            at += 1
-        if at >= len(lengths):
-            found[chosen] = free
-            if free == 0 and sum(x == 0 for x in found.values()) >= limit:
-                break
-            continue
-        length = lengths[at]
-        if at + 1 < len(lengths):
-            stack.append((at + 1, free, chosen))
-        stack.append((at, free - length, (*chosen, length)))
-    best = sorted(found, key=lambda x: (found[x], len(x)))
-    kept = list(islice((x for x in best if not _dominated(x, found[x], there)), limit))
-    return kept or best[:limit]
-
-
-def _dominated(filling: Filling, free: int, counts: list[int]) -> bool:
-    if not free:
-        return False
-    used = Counter(filling)
-    spare = lambda low, high: any(counts[x] > used[x] for x in range(low, high + 1) if x < len(counts))
-    return spare(1, free) or any(spare(x + 1, x + free) for x in used)
+    there = {x: int(counts[x]) for x in lengths}
+    reached: dict[int, Filling] = {0: ()}
+    newest = [0]
+    while newest and not any(x >= room - waste for x in newest):
+        longer: dict[int, Filling] = {}
+        for total in newest:
+            chosen = reached[total]
+            for x in lengths[bisect_left(lengths, -min(room - total, *chosen[-1:], room), key=neg) :]:
+                if total + x not in reached and total + x not in longer and chosen.count(x) < there[x]:
+                    longer[total + x] = (*chosen, x)
+        reached |= longer
+        newest = list(longer)
+    full = sorted((x for x in newest if x >= room - waste), reverse=True)[:limit] or [max(reached)]
+    return [reached[x] for x in full]
 
 
 def plan_sequences(counts: dict[int, int], capacity: int, branches: int = BRANCHES) -> list[tuple[Filling, int]]:
     """Sequences for all pieces: ``(lengths in a sequence, how many such sequences)``."""
-    total = sum(length * n for length, n in counts.items())
-    least = -(-total // capacity)
+    least = -(-sum(length * n for length, n in counts.items()) // capacity)
     best = best_fit(counts, capacity)
-    fewest = sum(n for _, n in best)
+    for share in WASTE:
+        fewest = sum(n for _, n in best)
+        if fewest <= least:
+            break
+        best = _search(counts, capacity, round(share * capacity), fewest, branches) or best
+    return best
+
+
+def _search(counts: dict[int, int], capacity: int, bound: int, fewest: int, branches: int) -> list[tuple[Filling, int]] | None:
+    """A plan of fewer than ``fewest`` sequences, if one turns up within ``branches`` branches."""
+    total = sum(length * n for length, n in counts.items())
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
     path: list[tuple[Filling, int]] = []
     options: list[list[Filling]] = []
-    waste = used = 0
-    tried = 0
+    waste = tried = 0
     deeper = True
-    while fewest > least:
+    while tried < branches:
         if deeper:
             longest = int(left.nonzero()[0][-1]) if left.any() else 0
             if not longest:
-                best, fewest = list(path), used
-                deeper = False
-                continue
+                return path
             left[longest] -= 1
-            found = [(longest, *x) for x in fillings(left, capacity - longest)]
+            found = [(longest, *x) for x in fillings(left, capacity - longest, bound)]
             left[longest] += 1
             options.append(found[::-1])
-        if not options:
-            break
         if len(path) == len(options):  # undo the last choice of this depth
             filling, times = path.pop()
             for x in filling:
                 left[x] += times
             waste -= times * (capacity - sum(filling))
-            used -= times
         if not options[-1]:
             options.pop()
             deeper = False
+            if not options:
+                break
             continue
         filling = options[-1].pop()
-        need = Counter(filling)
-        times = min(int(left[x]) // k for x, k in need.items())
+        times = min(int(left[x]) // k for x, k in Counter(filling).items())
         for x in filling:
             left[x] -= times
         waste += times * (capacity - sum(filling))
-        used += times
         path.append((filling, times))
         deeper = waste <= (fewest - 1) * capacity - total
-        if not deeper:
-            tried += 1
-            if tried > branches:
-                break
-    return best
+        tried += not deeper
+    return None
 
 
 @lru_cache(maxsize=1)
@@ -243,43 +225,41 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each piece (``doc_id, piece, length, ...``) a ``sequence_id`` and an ``offset`` in it.
 
     ``pieces`` should be a stored table, as it is read several times. Pieces of
-    equal length are used up by ascending ``position``, at an even pace over each
-    stretch, and ``sequence_id`` ascends with the least position in a
-    sequence. Sequences have no gaps. Rows that repeat a document are packed each.
+    equal length are used up by ascending ``position``, and ``sequence_id`` ascends with the least position in a sequence. Sequences have no gaps. Rows that repeat a document are packed each.
     """
     spark = pieces.sparkSession
-    tokens = pieces.agg(F.sum("length")).first()[0] or 0
-    stretches = max(1, min(STRETCHES, tokens // (capacity * STRETCH_SEQUENCES)))
-    cuts = [i / stretches for i in range(1, stretches)]
-    ends = pieces.agg(F.percentile_approx("position", cuts)).first()[0] if cuts else []
-    pieces_in = pieces.withColumn("stretch", sum(((F.col("position") > end).cast("int") for end in ends), F.lit(0)))
-    counts: dict[int, dict[int, int]] = {}
-    for r in pieces_in.groupBy("stretch", "length").agg(F.count("*").alias("n")).collect():
-        counts.setdefault(r["stretch"], {})[r["length"]] = r["n"]
-    total = sum(sum(x.values()) for x in counts.values())
+    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}  # one row a length
+    total = sum(counts.values())
     runs = []
     base = 0
-    for stretch in sorted(counts):
-        for filling, times in plan_sequences(counts[stretch], capacity):
-            offset = 0
-            for length, k in sorted(Counter(filling).items(), reverse=True):
-                runs += [(stretch, length, k, offset, base, times, i, min(i + RUN, times)) for i in range(0, times, RUN)]
-                offset += length * k
-            base += times
-    # A few rows for each length up to the capacity in each stretch, and one more for each RUN sequences.
-    plan = spark.createDataFrame(runs, "stretch int, length long, k long, off long, base long, times long, low long, high long")
+    for kind, (filling, times) in enumerate(plan_sequences(counts, capacity)):
+        offset, shift = 0, kind * GOLDEN % 1
+        for length, k in sorted(Counter(filling).items(), reverse=True):
+            runs += [(length, k, offset, base, times, shift, i, min(i + RUN, times)) for i in range(0, times, RUN)]
+            offset += length * k
+        base += times
+    # A few rows for each length up to the capacity, and one more for each RUN sequences.
+    plan = spark.createDataFrame(runs, "length long, k long, off long, base long, times long, shift double, low long, high long")
     slots = (
         plan.select("*", F.explode(F.sequence("low", F.col("high") - 1)).alias("turn"))
         .select("*", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("nth"))
         .select(
-            "stretch", "length", (F.col("base") + F.col("turn")).alias("sequence"), (F.col("off") + F.col("nth") * F.col("length")).alias("offset"),
-            ((F.col("turn") + 0.5) / F.col("times")).alias("time"),  # from 0 to 1 over the stretch
+            "length", (F.col("base") + F.col("turn")).alias("sequence"), (F.col("off") + F.col("nth") * F.col("length")).alias("offset"),
+            ((F.col("turn") + F.col("shift")) / F.col("times")).alias("time"),  # from 0 to 1 over the corpus
         )
     )
     buckets = -(-total // ROWS_PER_BUCKET)
-    slots = numbered(slots, ["stretch", "length"], ["time", "sequence", "offset"], total, bucket=F.floor(F.col("time") * buckets))
-    ranked = numbered(pieces_in, ["stretch", "length"], ["position", "piece"], total, bucket=F.shiftright("position", 33))
-    placed = keep(ranked.join(slots.hint("merge"), ["stretch", "length", "rank"]), "placed-pieces")
+    slots = numbered(slots, ["length"], ["time", "sequence", "offset"], total, bucket=F.floor(F.col("time") * buckets))
+    ranked = numbered(pieces, ["length"], ["position", "piece"], total, bucket=F.shiftright("position", 33))
+    placed = keep(ranked.join(slots.hint("merge"), ["length", "rank"]).drop("rank"), "placed-pieces")
+    # The longest piece of a sequence stays. The others are dealt again, so that they stood near it.
+    longest, others = placed.where("offset = 0"), placed.where("offset > 0")
+    near = others.select("length", "sequence", "offset").join(longest.select("sequence", F.col("position").alias("near")), "sequence")
+    file = lambda position: F.shiftright(position, 33)
+    near = numbered(near, ["length"], ["near", "sequence", "offset"], total, bucket=file("near")).drop("near")
+    others = numbered(others.drop("sequence", "offset"), ["length"], ["position", "piece"], total, bucket=file("position"))
+    dealt = others.join(near.hint("merge"), ["length", "rank"]).drop("rank")
+    placed = keep(longest.unionByName(dealt), "placed-pieces")
     order = numbered(
         placed.groupBy("sequence").agg(F.min("position").alias("least")), [], ["least", "sequence"], total, "sequence_id",
         bucket=F.shiftright("least", 33),

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -102,7 +103,7 @@ def test_only_lines_shared_by_different_documents_are_cut(spark):
     assert len(found) == len(rows)
     for i, text, line in rows:
         lines = (text or "").split("\n")
-        want = "\n".join(x for x in lines if x != note and not x.startswith("Page")) if i < 15 or i == 52 else text
+        want = "\n".join(x for x in lines if x not in (note, "End.") and not x.startswith("Page")) if i < 15 or i == 52 else text
         assert (found[i]["text"], found[i]["line"]) == (want, line)
     assert without_boilerplate(docs.limit(0)).collect() == []
 
@@ -114,3 +115,71 @@ def test_copies_do_not_shield_the_boilerplate_they_hold(spark):
     texts = [sentence(rng, 60) for _ in range(15)] + [copy] * 40
     docs = spark.createDataFrame([(i, f"{text}\n{note}") for i, text in enumerate(texts)], "doc_id long, text string")
     assert {r["doc_id"]: r["text"] for r in without_boilerplate(docs).collect()} == dict(enumerate(texts))
+
+
+def cut_plainly(texts, least=10, max_share=0.4, short_share=0.05):
+    """The lines left in each text, by the rules for recurring lines in plain loops."""
+    variable = lambda token: any(c in "0123456789" for c in token)
+    parsed = {t: [line.split() for line in t.split("\n")] for t in set(texts)}
+    leaf = lambda line: (len(line), *("*" if variable(x) else x for x in line[:6]))
+    in_leaf, in_place = defaultdict(set), defaultdict(set)
+    for text, lines in parsed.items():
+        for line in lines:
+            in_leaf[leaf(line)].add(text)
+            for place, token in enumerate(line[6:]):
+                in_place[leaf(line), place, token].add((text, *line))
+
+    def template(line):
+        fixed = [not variable(x) and len(in_place[leaf(line), i, x]) >= least for i, x in enumerate(line[6:])]
+        lead = sum(not variable(x) for x in line[:6])
+        if len(in_leaf[leaf(line)]) >= least and 2 * sum(fixed) >= len(fixed) and 2 * (lead + sum(fixed)) >= len(line):
+            return leaf(line), *((i, x) for i, (x, f) in enumerate(zip(line[6:], fixed)) if f)
+
+    found = {text: [template(line) if line else None for line in lines] for text, lines in parsed.items()}
+
+    def often(texts):
+        held = Counter(t for text in texts for t in set(found[text]) if t)
+        return {t for t, n in held.items() if n >= (max(least, short_share * len(parsed)) if t[0][0] < 4 else least)}
+
+    common = often(parsed)
+    share = {text: sum(len(x) for x, t in zip(lines, found[text]) if t in common) / max(1, sum(map(len, lines))) for text, lines in parsed.items()}
+    gone = often([text for text in parsed if share[text] < max_share]) & common
+    return ["\n".join(x for x, t in zip(text.split("\n"), found[text]) if not t or t not in gone) for text in texts]
+
+
+def without_lines(spark, texts, **limits):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return [r["text"] for r in sorted(without_boilerplate(docs, **limits).collect())]
+
+
+def test_recurring_lines_are_those_of_plain_loops(spark):
+    rng = random.Random(9)
+    notes = ["All rights reserved", "Read more", "Page {n} of {n}", "{n} {n} {n} {n} {n}", "Sent on behalf of all the {w} team of made-up testers here",
+             "Sent on behalf of all the other offices {w} nobody has ever", "one two three four five six {w} {w} {w}", "a b c"]
+    chances = [0.5, 0.03, 0.2, 0.3, 0.2, 0.2, 0.3, 0.02]
+    texts = []
+    for _ in range(300):
+        lines = [sentence(rng, rng.randint(1, 25)) for _ in range(rng.randint(3, 9))]
+        for note, chance in zip(notes, chances):
+            if rng.random() < chance:
+                note = note.replace("{n}", str(rng.randrange(99))).replace("{w}", sentence(rng, 1))
+                lines.insert(rng.randrange(len(lines)), note)
+        texts.append("\n".join(lines))
+    texts += [texts[0]] * 30 + ["", " \n"]
+    found = without_lines(spark, texts, short_share=0.05)
+    assert found == cut_plainly(texts)
+    left = "\n".join(found)
+    assert "All rights" not in left and "Page" not in left and "made-up" not in left and "nobody" not in left
+    assert "Read more" in left and "one two three four five six" in left and "a b c" in left
+
+
+def test_sentences_that_only_begin_alike_stay(spark):
+    rng = random.Random(3)
+    texts = [f"{sentence(rng, 40)}\nThe prize of this year goes to {sentence(rng, 4)}" for _ in range(30)]
+    assert without_lines(spark, texts) == texts
+
+
+def test_short_lines_go_if_many_documents_hold_them(spark):
+    rng = random.Random(4)
+    texts = [sentence(rng, 40) for _ in range(300)]
+    assert without_lines(spark, [f"{text}\nAll rights reserved" for text in texts]) == texts

@@ -72,6 +72,13 @@ def test_plans_hold_all_pieces_and_are_no_worse_than_best_fit(low, high, n):
     assert sum(t for _, t in plan) <= sum(t for _, t in packing.best_fit(counts, 100))
 
 
+def test_plans_of_few_short_pieces_reach_the_lower_bound():
+    rng = np.random.default_rng(5)
+    counts = Counter(rng.integers(1, 1024, 3000).tolist() + rng.integers(1, 200, 300).tolist())
+    least = -(-sum(length * n for length, n in counts.items()) // 1024)
+    assert sum(t for _, t in packing.plan_sequences(counts, 1024)) == least < sum(t for _, t in packing.best_fit(counts, 1024))
+
+
 def test_a_plan_beats_best_fit_where_it_can():
     # 50+30+20 twice; best fit puts the 50s together and wastes room.
     assert sum(t for _, t in packing.plan_sequences({50: 2, 30: 2, 20: 2}, 100)) == 2
