@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return boilerplate.without_boilerplate(docs).select(*docs.columns)
+    return boilerplate.without_boilerplate(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
