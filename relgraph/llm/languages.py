@@ -26,8 +26,9 @@ from relgraph.llm.stages import documents
 
 DIMENSIONS = 1 << 15
 ORDERS = (1, 2, 3)
+# Documents to learn from: at most about so many in all, and of each language.
+LEARNED_FROM = 60_000
 PER_LANGUAGE = 1500
-MAX_LANGUAGES = 500
 UNKNOWN = "und"
 MIN_SCORE = 0.5
 SLICE_CHARS = 1 << 20
@@ -148,13 +149,15 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model | None
     """Learn from ``text`` and ``lang`` of ``labelled``, which has ``doc_id`` to sample by.
 
     Rows without text or language teach nothing; without any row left there is
-    no model. Of more than ``MAX_LANGUAGES`` languages the commonest are learned.
+    no model. Every language is learned: where there are many, ``LEARNED_FROM``
+    is shared by all of them.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    top = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    top = labelled.groupBy("lang").count().collect()
     if not top:
         return None
     languages = sorted(r["lang"] for r in top)
+    per_language = min(per_language, max(1, LEARNED_FROM // len(languages)))
     share = F.create_map(*[F.lit(x) for r in top for x in (r["lang"], min(1.0, per_language / r["count"]))])
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000)) / 1e6
     sample = (

@@ -7,7 +7,7 @@ slot ``ceil((j + 1) / w)``. Taking in each slot the released block with the
 earliest deadline meets all of them, so after any number of slots every source
 is less than one block away from its share.
 
-With weights in whole parts of ``PERIOD`` the schedule repeats after that many
+With weights in whole parts of a period the schedule repeats after that many
 slots. The driver makes one period; Spark gives every block its slot from it.
 Once a source has run out its slots stay empty, so the others go on in the
 proportions they have to each other. Every document is kept, once.
@@ -17,17 +17,18 @@ from __future__ import annotations
 
 import heapq
 import math
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.llm.stages import documents, keep, numbered
 
+# Slots of a period: as many for each source, and so many at least.
 PERIOD = 1000
+SLOTS_PER_SOURCE = 20
 BLOCK_CHARS = 1 << 16
-# Sources scheduled on their own; the smallest beyond them share one weight.
-MAX_SOURCES = 64
+# Sources scheduled on their own, which bounds the period. The smallest beyond them share one weight.
+MAX_SOURCES = 10_000
 # Default weights are proportional to size to this power, which lifts small sources.
 FLATTEN = 0.5
 
@@ -56,7 +57,7 @@ def fair_period(parts: dict[str, int]) -> list[tuple[str, int]]:
     for slot in range(period):
         while waiting and waiting[0][0] <= slot:
             _, s, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (math.ceil(Fraction((j + 1) * period, parts[s])), s, j))
+            heapq.heappush(ready, (-(-(j + 1) * period // parts[s]), s, j))
         deadline, s, j = heapq.heappop(ready)
         assert slot < deadline
         slots.append((s, j))
@@ -101,25 +102,27 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: i
         share = known * rest / sum(chars.values()) if chars else 1.0
         weights = {REST: share if known else 1.0} | weights
         chars[REST] = rest
-    parts = whole_parts({s: weights[s] for s in chars})
+    slots = max(PERIOD, SLOTS_PER_SOURCE * len(chars))
+    parts = whole_parts({s: weights[s] for s in chars}, slots)
     period = fair_period(parts)
     at = {job: slot for slot, job in enumerate(period)}
     last = {s: -(-n // block_chars) - 1 for s, n in chars.items()}
-    first_end = min(n // parts[s] * PERIOD + at[s, n % parts[s]] for s, n in last.items())
-    # One row for each slot of a period, whatever the corpus.
+    first_end = min(n // parts[s] * slots + at[s, n % parts[s]] for s, n in last.items())
+    # One row for each slot of a period, and one for each source with a weight.
     plan = docs.sparkSession.createDataFrame(
-        [(s, j, parts[s], slot) for slot, (s, j) in enumerate(period)], "team string, turn long, parts long, at long"
+        [(s, j, slot) for slot, (s, j) in enumerate(period)], "team string, turn long, at long"
     )
-    turns = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
-    team = F.when(F.col("source").isin([s for s in chars if s != REST]), F.col("source")).otherwise(F.lit(REST))
+    teams = docs.sparkSession.createDataFrame([(s, s) for s in chars], "source string, team string")
+    dealt = sized.join(F.broadcast(teams), "source", "left").withColumn("team", F.coalesce("team", F.lit(REST)))
+    part_table = docs.sparkSession.createDataFrame(list(parts.items()), "team string, parts long")
     placed = numbered(
-        sized.withColumn("team", team).withColumn("_mixed", F.xxhash64("doc_id")),
+        dealt.withColumn("_mixed", F.xxhash64("doc_id")),
         ["team"], ["_mixed", "doc_id"], total["n"], "place", weight=F.col("n_chars"),
     ).withColumn("block", F.floor(F.col("place") / block_chars))
     return (
-        placed.withColumn("turn", F.pmod("block", turns[F.col("team")]))
+        placed.join(F.broadcast(part_table), "team").withColumn("turn", F.pmod("block", "parts"))
         .join(F.broadcast(plan), ["team", "turn"])
-        .withColumn("slot", F.floor(F.col("block") / F.col("parts")) * PERIOD + F.col("at"))
+        .withColumn("slot", F.floor(F.col("block") / F.col("parts")) * slots + F.col("at"))
         .select("doc_id", "source", "n_chars", "block", "slot", "place", (F.col("slot") <= first_end).alias("all_sources"))
     )
 
@@ -130,12 +133,12 @@ def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) ->
     Written as files, they hold the mixture from the first row of the first file
     to the last row of the last. Rows with equal ``doc_id`` stand together.
     """
-    places = mix(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_at"))
+    places = mix(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("at"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     return (
-        docs.join(places.hint("merge"), docs["doc_id"].eqNullSafe(places["doc_id"]), "left")
-        .drop(places["doc_id"])
-        .orderBy("_at.slot", "_at.place")
-        .drop("_at")
+        rows.join(places.hint("merge"), rows["row.doc_id"].eqNullSafe(places["doc_id"]), "left")
+        .orderBy("at.slot", "at.place")
+        .select("row.*")
     )
 
 

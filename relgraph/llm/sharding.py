@@ -18,6 +18,8 @@ from relgraph.llm.stages import documents, keep, numbered
 
 SHARDS = 8
 ROUNDS = 5
+# Rows that one task numbers, on average.
+BUCKET_ROWS = 100_000
 
 
 def _settle(teams: DataFrame, quota: int, shards: int, rounds: int) -> DataFrame:
@@ -93,14 +95,17 @@ def shard(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFr
     by_home = rows.where(F.col("size") > 1).groupBy("text1", "text2", "home").agg(F.count("*").alias("n"))
     linked = by_home.groupBy("text1", "text2").agg(F.sum("n").alias("copies")).where(F.col("copies") > 1)
     teams = by_home.join(linked.drop("copies"), ["text1", "text2"])
-    settled = _settle(teams, min(quotas), shards, rounds)
+    settled = _settle(teams, min(quotas), shards, rounds).join(by_home, ["text1", "text2", "home"])
 
     moved = rows.join(settled, ["text1", "text2", "home"], "left")
     alone = F.col("shard").isNull()
-    # Copies of a text share a bucket. Linked documents come first, so the unlinked ones are the first to give way.
-    bucket = F.col("alone").cast("int") * 1_000_000 + F.pmod("text1", F.lit(max(1, total // 100_000))).cast("int")
+    # Copies of a text share a bucket, unless they would fill it. Linked documents come first, so the unlinked ones are the
+    # first to give way.
+    spread = F.when(F.col("alone") | F.col("many"), F.xxhash64("text1", "doc_id")).otherwise(F.col("text1"))
+    bucket = F.col("alone").cast("int") * 1_000_000 + F.pmod(spread, F.lit(max(1, total // BUCKET_ROWS))).cast("int")
     placed = numbered(
-        moved.select("doc_id", "size", "text_crc32", "text1", alone.alias("alone"), F.coalesce("shard", "home").alias("shard")),
+        moved.select("doc_id", "size", "text_crc32", "text1", alone.alias("alone"),
+                     F.coalesce(F.col("n") > BUCKET_ROWS // 10, F.lit(False)).alias("many"), F.coalesce("shard", "home").alias("shard")),
         ["shard"], ["text1", "doc_id"], total, "slot", bucket=bucket,
     )
     placed = keep(placed, "shard-places")

@@ -49,6 +49,20 @@ def test_text_follows_the_weights_from_the_start(spark):
     assert read == {"a": 150_000, "b": 50_000}
 
 
+def test_many_sources_each_follow_their_own_weight(spark):
+    rows = [(i, "x" * 100, f"s{i % 200}") for i in range(20_000)]
+    weights = {f"s{k}": 1 + k % 7 for k in range(200)}
+    taken, slots = Counter(), set()
+    for r in sorted(mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights, block_chars=100).collect(),
+                    key=lambda r: r["slot"]):
+        taken[r["source"]] += 1
+        slots.add(r["slot"])
+        if r["all_sources"]:
+            parts = whole_parts(weights, 4000)
+            assert abs(taken[r["source"]] - len(slots) * parts[r["source"]] / 4000) < 1
+    assert sum(taken.values()) == len(rows)
+
+
 def test_mixed_order_keeps_all_rows(docs, repeated):
     want = [r["doc_id"] for r in sorted(mix(docs).collect(), key=lambda r: (r["slot"], r["place"]))]
     got = in_mixed_order(docs)
@@ -127,6 +141,18 @@ def test_sequences_follow_the_mixture(spark):
     assert abs(tokens["b"] / sum(tokens.values()) - 0.5) < 0.1
 
 
+def test_stages_leave_columns_of_any_name_alone(spark):
+    extra = ("_at", "_gone", "_drop", "_drop_id", "_lines", "n_dropped_lines", "at", "row", "lines", "low", "place")
+    rows = [(i, f"made-up text number {i} of this test\nEnd", None, "s", 9, *(f"{c} {i}" for c in extra)) for i in range(12)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in extra)
+    table = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        table = keep(stage(spark, table, ""), "test-stage")
+        assert table.columns == schema.replace(",", "").split()[::2], name
+    left = table.collect()
+    assert left and all(r[c] == f"{c} {r['doc_id']}" for r in left for c in extra)
+
+
 def test_pipeline_stages_take_each_other_s_tables(spark, docs, no_docs, texts):
     table = docs
     for name, stage in corpus_pipeline.STAGES:

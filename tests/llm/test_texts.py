@@ -129,6 +129,18 @@ def test_ablation_counts_what_each_rule_decides(spark):
     assert found == {"few_words": (3, 2), "repeated_phrases": (2, 1)}
 
 
+def test_every_one_of_many_languages_is_learned(spark):
+    # Made-up languages of three letters each.
+    rng = np.random.default_rng(2)
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 1800)]
+    text = lambda k: " ".join("".join(rng.choice(letters[3 * k : 3 * k + 3], 3)) for _ in range(12))
+    rows = [(i, text(i % 600), f"l{i % 600}") for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = languages.predict(docs, languages.train(docs)).collect()
+    right = sum(r["lang_pred"] == f"l{r['doc_id'] % 600}" for r in found)
+    assert right > 0.95 * len(rows) and len({r["lang_pred"] for r in found}) > 590
+
+
 def test_languages_of_held_out_documents(spark, no_docs):
     learned, unseen = (spark.createDataFrame(rows(seed, 300), SCHEMA) for seed in (3, 4))
     model = languages.train(learned)
