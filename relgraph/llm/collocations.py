@@ -8,16 +8,18 @@ and only those of frequent groups stay in the next relation. So each relation is
 a table that is smaller than the one before.
 
 A row of a relation holds the occurrences in a stretch of text as sorted arrays,
-so the merge takes one pass over the row and nothing but counts is shuffled. Words are known by 64-bit ids that depend on the language too. The
-semi-join with the frequent groups goes through a bitmap of their hashed ids,
-whose size is bounded. What it lets through by chance costs time, but changes no
-result: every count is taken by the phrase's words in the end.
+so the merge takes one pass over the row and nothing but counts is shuffled.
+Words are known by 64-bit ids that depend on the language too. The semi-join with
+the frequent groups goes through a bitmap of their hashed ids, whose size is
+bounded. What it lets through by chance costs time, but changes no result: every
+count is taken by the phrase's words in the end.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,10 @@ FILTER_BITS = 32
 LEAST_FILTER, LARGEST_FILTER = 20, 29
 # Groups that a task counts before it hands them on.
 COUNTED = 2_000_000
-# Occurrences in a row of a relation, unless one piece of text has more, and bytes
-# that are read from its table at once. Both bound memory only.
-ROW = 1 << 16
+# Occurrences in a row of a relation, unless one piece of text has more, rows that a
+# worker gets at once, and bytes that are read from the table at once. All bound memory only.
+ROW = 1 << 14
+ROWS_AT_ONCE = 32
 READ_AT_ONCE = 16 << 20
 
 _CUTS = np.zeros(256, bool)
@@ -130,6 +133,18 @@ def first_relation(docs: DataFrame, frequent: np.ndarray, which: int = 0) -> Dat
     return docs.select("text", "lang").mapInArrow(occurrences, _RELATION)
 
 
+@contextmanager
+def _few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside hand workers only a few of a relation's rows, which are large, at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(ROWS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _relation(places: np.ndarray, words: np.ndarray, begins: np.ndarray) -> pa.RecordBatch:
     """One row of a relation."""
     offsets = pa.array([0, len(places)], pa.int32())
@@ -249,11 +264,12 @@ def collocations(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_C
     blocks = {"parquet.block.size": READ_AT_ONCE}
     relation = keep(first_relation(docs, id_filter(frequent), which), "occurrences", blocks)
     counts = frequent.select(F.array("id").alias("words"), F.col("n").alias("a"))
-    for length in range(2, longest + 1):
-        groups = keep(candidate_counts(relation, length).where(F.col("n") >= min_count), "frequent-groups")
-        relation = keep(next_relation(relation, length, id_filter(groups)), "occurrences", blocks)
-        counts = counts.union(phrase_counts(relation, length).where(F.col("a") >= min_count))
-    counts = keep(counts, "phrase-counts")
+    with _few_rows_at_once(docs.sparkSession):
+        for length in range(2, longest + 1):
+            groups = keep(candidate_counts(relation, length).where(F.col("n") >= min_count), "frequent-groups")
+            relation = keep(next_relation(relation, length, id_filter(groups)), "occurrences", blocks)
+            counts = counts.union(phrase_counts(relation, length).where(F.col("a") >= min_count))
+        counts = keep(counts, "phrase-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return _ranked(_outermost(_named(_scored(counts, frequent, totals), frequent), counts), top)
 
