@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from relgraph.operators.communities import communities
 from relgraph.operators.cores import core_numbers
+from relgraph.operators.suggestions import suggestions
 from relgraph.plans.social import SocialGraph, load_social
 
 
@@ -52,6 +53,11 @@ def member_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return core_numbers(g.members.select("id"), g.edges)
 
 
+def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every member, the ``k`` people they don't know yet but share the most friends with."""
+    return suggestions(friend_pairs(load_social(spark, data_dir)), k).withColumnRenamed("common", "common_friends")
+
+
 MEMBER_NEIGHBOUR_PROFILE_SQL = """
 WITH m AS (SELECT DISTINCT id, age, city FROM members),
 f AS (SELECT src_id AS a, dst_id AS b FROM friendships UNION SELECT dst_id, src_id FROM friendships),
@@ -60,3 +66,15 @@ p AS (SELECT x.id, y.age, x.city = y.city AS same
 SELECT m.id, count(p.id) AS friends, avg(p.age) AS avg_friend_age, count(*) FILTER (p.same) AS same_city
 FROM m LEFT JOIN p ON p.id = m.id GROUP BY m.id
 """
+
+FRIEND_SUGGESTIONS_SQL = """
+WITH m AS (SELECT DISTINCT id FROM members),
+f AS (SELECT src_id AS a, dst_id AS b FROM friendships UNION SELECT dst_id, src_id FROM friendships),
+p AS (SELECT a, b FROM f WHERE a <> b AND a IN (SELECT id FROM m) AND b IN (SELECT id FROM m)),
+c AS (SELECT x.a AS id, y.b AS suggested_id, count(*) AS common_friends
+      FROM p x JOIN p y ON x.b = y.a WHERE x.a <> y.b GROUP BY ALL),
+r AS (SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY common_friends DESC, suggested_id) AS INT) AS rank,
+             suggested_id, common_friends
+      FROM c ANTI JOIN p ON p.a = c.id AND p.b = c.suggested_id)
+SELECT * FROM r WHERE rank <= 10
+"""
