@@ -11,6 +11,10 @@ add up to the maximal repeated passages.
 Copies are told apart before anything is shuffled: of equal segments that meet
 in a task only the first goes on. So a passage that a large part of all
 documents holds comes to one row for each task, not for each document.
+
+Many different texts may hold one common phrase, each with other words around
+it. The windows of such a busy seed are compared by their own hash instead of
+the seed's, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from relgraph.llm.words import TextSlice, mix, runs, slices
 
 WINDOW_WORDS = 20
 SEED_WORDS = 8
+BUSY_SEED = 5000  # occurrences from which on a seed's windows are dealt out singly
 _NO_ID = -(1 << 63)
 
 
@@ -54,6 +59,21 @@ class Segments:
     def take(self, which: np.ndarray) -> Segments:
         return Segments(self.text[which], self.at[which], self.first[which], self.size[which], self.seed[which], self.windows)
 
+    def split(self, which: np.ndarray) -> tuple[Segments, np.ndarray]:
+        """The segments with those in ``which`` cut into single windows, and the segment each came from.
+
+        A single window's seed is its own hash.
+        """
+        pieces = np.where(which, self.size, 1)
+        origin = np.repeat(np.arange(len(pieces)), pieces)
+        step = np.arange(len(origin)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        cut, single = self.take(origin), which[origin]
+        first = cut.first + step
+        return Segments(
+            cut.text, cut.at + step, first, np.where(single, 1, cut.size),
+            np.where(single, mix(self.windows[first]), cut.seed), self.windows,
+        ), origin
+
 
 def segments(part: TextSlice) -> Segments:
     words = part.hashes()
@@ -99,7 +119,8 @@ def _extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Rows come by ascending ``doc_id``. A segment that an earlier document of the
     task has too is passed on without windows: all of them occur earlier. One
-    that its own document has had before is left to ``covered``.
+    that its own document has had before is left to ``covered``. Segments of a
+    busy seed are passed on window by window.
     """
     seen: dict[int, int] = {}
     for batch in batches:
@@ -108,6 +129,8 @@ def _extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = segments(part)
             row, at = _lists(batch.column(2), part.first, len(part))
             found = found.take(np.isin(found.text << 40 | found.at, row << 40 | at))
+            row, at = _lists(batch.column(3), part.first, len(part))
+            busy = np.isin(found.text << 40 | found.at, row << 40 | at)
             new = np.ones(len(found.text), bool)
             earlier = np.zeros(len(found.text), bool)
             for i, (content, doc) in enumerate(zip(found.contents().tolist(), ids[part.first + found.text].tolist())):
@@ -118,7 +141,9 @@ def _extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     new[i] = False
                 else:
                     earlier[i] = True
-            found, earlier = found.take(new), earlier[new]
+            found, earlier, busy = found.take(new), earlier[new], busy[new]
+            found, origin = found.split(busy & ~earlier)
+            earlier = earlier[origin]
             docs = ids[part.first + found.text]
             windows = found.windows
             yield pa.RecordBatch.from_arrays(
@@ -195,7 +220,7 @@ def covered(part: TextSlice, text: np.ndarray, at: np.ndarray, later: np.ndarray
     return np.cumsum(edges[:-1]) > 0
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, busy_seed: int = BUSY_SEED) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` with the words left, joined by single spaces.
 
     A word goes if it lies in a window of 20 words whose word sequence starts
@@ -203,12 +228,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     same one. Windows are judged on the texts as they come in. A null text has
     no words. Rows that share an id count as one document, whose rows are not
     compared; null ids come first and count as one too. Other columns are ignored.
+    ``busy_seed`` changes how the work is shared out, not the result.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     seeds = rows.mapInArrow(_seeds, "seed long, doc_id long, at int")
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("top")).where("low < top")
+    shared = seeds.groupBy("seed").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("top"), (F.count("*") >= busy_seed).alias("busy")
+    ).where("low < top")
     places = keep(
-        seeds.join(shared.select("seed"), "seed").groupBy("doc_id").agg(F.collect_list("at").alias("places")), "shared-seeds"
+        seeds.join(shared.select("seed", "busy"), "seed").groupBy("doc_id").agg(
+            F.collect_list("at").alias("places"), F.collect_list(F.when(F.col("busy"), F.col("at"))).alias("busy")
+        ), "shared-seeds"
     )
     # Both joins below deal the texts out by id, which Spark does once.
     later = (

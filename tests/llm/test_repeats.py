@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from relgraph.llm.boilerplate import without_boilerplate
 from relgraph.llm.components import components
@@ -44,13 +45,27 @@ def groups(texts):
     return {d: (len(sets[d]), least[d], least[d] == d) for d in texts}
 
 
-def test_passages_go_where_they_occur_again(docs, texts):
-    found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in without_repeats(docs).collect()}
+@pytest.mark.parametrize("busy_seed", [1, 4, 5000])
+def test_passages_go_where_they_occur_again(docs, texts, busy_seed):
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in without_repeats(docs, busy_seed).collect()}
     want = kept_words(texts)
     assert found == want
     assert sum(n for _, n, _ in want.values()) > 3000
 
 
+def test_a_common_phrase_in_different_texts(spark):
+    rng = random.Random(5)
+    phrase = " ".join(f"p{i}" for i in range(14))
+    some = lambda n: " ".join(f"w{rng.randrange(2)}" for _ in range(n))
+    texts = {i: f"{some(rng.randrange(12))} {phrase} {some(rng.randrange(12))}" for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    want = kept_words(texts)
+    for busy_seed in (1, 100, 5000):
+        found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in without_repeats(docs, busy_seed).collect()}
+        assert found == want
+    assert sum(n > 0 for _, n, _ in want.values()) > 100
+
+
 def test_passages_of_repeated_rows_and_of_no_rows(repeated, no_docs, texts):
     found = without_repeats(repeated).collect()
     want = kept_words(texts)
