@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relgraph.functions.paths import MISSING_NAME, label_paths
 from relgraph.operators.closure import reachable_pairs
 from relgraph.operators.pairs import pair_grid
-from relgraph.operators.reach_counts import pairs_within
-from relgraph.operators.search import all_shortest_chains, hop_paths
+from relgraph.operators.reach_counts import pairs_within, sources_within
+from relgraph.operators.search import all_shortest_chains, hop_paths, set_levels
 from relgraph.runtime import cut_lineage, work_path
 from relgraph.sources.store import GraphStore
 from relgraph.sources.tables import read_table, write_parquet
@@ -262,7 +262,33 @@ def write_introduction_paths_report(
 def farthest_pair_chains(net: OrgNetwork, chains: DataFrame) -> DataFrame:
     """Every shortest chain, with its ties, of the pair whose shortest chain is longest."""
     top = chains.orderBy(F.col("hops").desc(), "staff_id", "customer_id").limit(1)
-    top = cut_lineage(top.select("staff_id", "customer_id"))
+    return chains_of_pair(net, top)
+
+
+def farthest_pair(net: OrgNetwork) -> DataFrame:
+    """``staff_id, customer_id`` of the pair whose shortest chain is longest, without listing pairs.
+
+    The staff member comes from how many accounts each has within every number
+    of ties; one search from there finds the account.
+    """
+    edges = net.undirected.select("src", "dst")
+    accounts = net.account_ids().withColumn("number", F.col("customer_id").cast("long"))
+    within = sources_within(edges, accounts, net.staff_ids(), MAX_HOPS)
+    nearer = F.lag("sources", 1, 0).over(Window.partitionBy("id").orderBy("hops"))
+    last = (
+        within.withColumn("nearer", nearer).where((F.col("sources") > F.col("nearer")) & (F.col("hops") > 1))
+        .join(net.staff_ids(), "id").orderBy(F.col("hops").desc(), "staff_id").limit(1)
+    )
+    last = cut_lineage(last.select("id", "staff_id", "hops"))
+    around = set_levels(edges, last, MAX_HOPS).join(net.account_ids(), "id")
+    return around.join(last.select("staff_id", F.col("hops").alias("d")), "d").orderBy("customer_id").limit(1).select(
+        "staff_id", "customer_id"
+    )
+
+
+def chains_of_pair(net: OrgNetwork, pair: DataFrame) -> DataFrame:
+    """Every shortest chain, with its ties, of one ``staff_id, customer_id``."""
+    top = cut_lineage(pair.select("staff_id", "customer_id"))
     start = top.select(F.concat(F.lit(LABEL_PREFIXES["Staff"]), F.col("staff_id").cast("string")).alias("id"))
     end = top.select(F.concat(F.lit(LABEL_PREFIXES["Customer"]), F.col("customer_id").cast("string")).alias("id"))
     edges = net.undirected.distinct()
@@ -280,8 +306,15 @@ def introduction_paths_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intro_hop_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unconnected staff-account pairs by the length (2-6) of their shortest chain."""
-    net = load_org(spark, data_dir)
-    return introduction_chains(net, with_paths=False).groupBy("hops").agg(F.count("*").alias("pairs"))
+    within = staff_account_pairs_within(load_org(spark, data_dir))
+    counts = [(h, within[h] - within[h - 1]) for h in range(2, MAX_HOPS + 1)]
+    return spark.createDataFrame([c for c in counts if c[1]], "hops long, pairs long")
+
+
+def staff_account_pairs_within(net: OrgNetwork) -> list[int]:
+    """Number of staff-account pairs within 0, 1, ... ``MAX_HOPS`` ties of each other."""
+    staff = net.staff_ids().withColumn("number", F.col("staff_id").cast("long"))
+    return pairs_within(net.undirected, staff, net.account_ids(), MAX_HOPS)
 
 
 def department_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +336,7 @@ def department_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def farthest_pair_all_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shortest chain of the staff-account pair whose shortest chain is longest."""
     net = load_org(spark, data_dir)
-    return farthest_pair_chains(net, introduction_chains(net, with_paths=False))
+    return chains_of_pair(net, farthest_pair(net))
 
 
 def unconnected_staff_account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,8 +362,7 @@ HOP_BUCKETS = ("1", "2", "3", "4", "5", "6", "unreached")
 def approx_intro_hop_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff-account pairs at each distance 1..6 and unreached, without listing the pairs."""
     net = load_org(spark, data_dir)
-    staff = net.staff_ids().withColumn("number", F.col("staff_id").cast("long"))
-    within = pairs_within(net.undirected, staff, net.account_ids(), MAX_HOPS)
+    within = staff_account_pairs_within(net)
     total = net.staff.count() * net.accounts.count()
     counts = [b - a for a, b in zip(within, within[1:])] + [total - within[MAX_HOPS]]
     return spark.createDataFrame(list(zip(HOP_BUCKETS, counts)), "bucket string, pairs long")

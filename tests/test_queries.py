@@ -76,6 +76,14 @@ def test_default_chains_and_farthest_chains_walk_known_ties(spark, data_root):
     assert {r.hops for r in org.farthest_pair_all_chains(spark, folder).collect()} == {longest}
 
 
+def test_farthest_pair_is_the_first_of_the_longest_chains(spark, data_root):
+    for size in ("sf0.001", "odd"):
+        net = org.load_org(spark, f"{data_root}/{size}")
+        chains = org.introduction_chains(net, with_paths=False).collect()
+        want = min(chains, key=lambda r: (-r.hops, r.staff_id, r.customer_id))
+        assert [tuple(r) for r in org.farthest_pair(net).collect()] == [(want.staff_id, want.customer_id)]
+
+
 def test_report_saves_the_farthest_pair_s_chains(spark, data_root, scratch):
     report = org.write_introduction_paths_report(spark, f"{data_root}/sf0.001", scratch)
     saved = spark.read.parquet(f"{scratch}/farthest_chains")
