@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.functions.paths import MISSING_NAME, label_paths
 from relgraph.operators.closure import reachable_pairs
 from relgraph.operators.pairs import pair_grid
-from relgraph.operators.reach_counts import pairs_within, sources_within
+from relgraph.operators.reach_counts import numbered, pairs_within, sources_at
 from relgraph.operators.search import all_shortest_chains, hop_paths, set_levels
 from relgraph.runtime import cut_lineage, work_path
 from relgraph.sources.store import GraphStore
@@ -273,10 +273,8 @@ def farthest_pair(net: OrgNetwork) -> DataFrame:
     """
     edges = net.undirected.select("src", "dst")
     accounts = net.account_ids().withColumn("number", F.col("customer_id").cast("long"))
-    within = sources_within(edges, accounts, net.staff_ids(), MAX_HOPS)
-    nearer = F.lag("sources", 1, 0).over(Window.partitionBy("id").orderBy("hops"))
     last = (
-        within.withColumn("nearer", nearer).where((F.col("sources") > F.col("nearer")) & (F.col("hops") > 1))
+        sources_at(edges, accounts, net.staff_ids(), MAX_HOPS).where("hops > 1")
         .join(net.staff_ids(), "id").orderBy(F.col("hops").desc(), "staff_id").limit(1)
     )
     last = cut_lineage(last.select("id", "staff_id", "hops"))
@@ -320,16 +318,13 @@ def staff_account_pairs_within(net: OrgNetwork) -> list[int]:
 def department_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staff department and account segment: chained pairs, least and mean hops."""
     net = load_org(spark, data_dir)
-    chains = introduction_chains(net, with_paths=False)
-    return (
-        chains.join(net.staff.select("staff_id", "department"), "staff_id")
-        .join(net.accounts.select("customer_id", "segment"), "customer_id")
-        .groupBy("department", "segment")
-        .agg(
-            F.count("*").alias("pairs"),
-            F.min("hops").alias("min_hops"),
-            F.avg("hops").alias("avg_hops"),
-        )
+    staff = numbered(net.staff_ids().join(net.staff.select("staff_id", "department"), "staff_id"), by="department")
+    found = sources_at(net.undirected, staff, net.account_ids(), MAX_HOPS, by="department").where(F.col("hops") >= 2)
+    segments = net.account_ids().join(net.accounts.select("customer_id", "segment"), "customer_id").select("id", "segment")
+    return found.join(segments, "id").groupBy("department", "segment").agg(
+        F.sum("sources").alias("pairs"),
+        F.min("hops").alias("min_hops"),
+        (F.sum(F.col("hops") * F.col("sources")) / F.sum("sources")).alias("avg_hops"),
     )
 
 
