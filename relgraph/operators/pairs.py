@@ -31,3 +31,32 @@ def pair_grid(left: DataFrame, right: DataFrame, cells: int | None = None) -> Da
         "*", r_block.alias("_col"), F.explode(F.sequence(F.lit(0), F.lit(side - 1))).alias("_row")
     )
     return lx.join(rx, ["_row", "_col"]).drop("_row", "_col")
+
+
+# Right keys that share one block of pairs_except.
+BLOCK_KEYS = 512
+# Pairs that one task of pairs_except makes, unless there are few.
+TASK_PAIRS = 5_000_000
+
+
+def pairs_except(left: DataFrame, right: DataFrame, excluded: DataFrame, block_keys: int = BLOCK_KEYS) -> DataFrame:
+    """All pairs of two key columns without the ``excluded`` ones, which has both columns.
+
+    Only a row for each left key and block of right keys is shuffled, with the
+    few keys that it excludes. The pairs are made where they are written.
+    """
+    (l,), (r,) = left.columns, right.columns
+    keys = right.count()
+    n = keys // block_keys + 1
+    # The shuffled rows are few and small, so the number of tasks follows from the pairs.
+    tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), left.count() * keys // TASK_PAIRS)
+    block = F.pmod(F.xxhash64(r), F.lit(n)).alias("_block")
+    blocks = right.groupBy(block).agg(F.sort_array(F.collect_list(r)).alias("_keys"))
+    without = excluded.groupBy(l, block).agg(F.collect_set(r).alias("_without"))
+    cells = pair_grid(left, blocks.select("_block")).join(without, [l, "_block"], "left")
+    # The rows of a block follow each other, so its keys repeat in the files and compress well.
+    cells = cells.repartitionByRange(tasks, "_block", l).sortWithinPartitions("_block", l)
+    kept = F.when(F.col("_without").isNull(), F.col("_keys")).otherwise(
+        F.filter("_keys", lambda k: ~F.array_contains("_without", k))
+    )
+    return cells.join(blocks, "_block").select(l, F.explode(kept).alias(r))

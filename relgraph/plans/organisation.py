@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from relgraph.functions.paths import MISSING_NAME, label_paths
 from relgraph.operators.closure import reachable_pairs
-from relgraph.operators.pairs import pair_grid
+from relgraph.operators.pairs import pair_grid, pairs_except
 from relgraph.operators.reach_counts import numbered, pairs_within, sources_at
 from relgraph.operators.search import all_shortest_chains, hop_paths, set_levels
 from relgraph.runtime import cut_lineage, work_path
@@ -346,8 +346,7 @@ def unconnected_staff_account_pairs(spark: SparkSession, data_dir: str) -> DataF
         .join(net.account_ids().withColumnRenamed("id", "c_vid"), "c_vid")
         .select("staff_id", "customer_id")
     )
-    pairs = pair_grid(net.staff.select("staff_id"), net.accounts.select("customer_id"))
-    return pairs.join(direct, ["staff_id", "customer_id"], "left_anti")
+    return pairs_except(net.staff.select("staff_id"), net.accounts.select("customer_id"), direct)
 
 
 # Distance buckets of the approximate histogram, in order.
