@@ -14,12 +14,18 @@ most d + 1 are its neighbours or itself, and the k others beat whoever comes lat
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relgraph.runtime import cut_lineage
+from relgraph.runtime import written
 
 HUB_DEGREE = 1000
+# Tasks that share the work of one hub, and counted rows for each task.
+HUB_PARTS, TASK_ROWS = 64, 2_000_000
+# Stands for a tie where others have a number of shared neighbours.
+TIED = -1
 
 
 def _first_ids(members: DataFrame, key: str, n: int) -> DataFrame:
@@ -34,7 +40,7 @@ def _first_ids(members: DataFrame, key: str, n: int) -> DataFrame:
 def _meetings_at_hubs(people: DataFrame, to_hubs: DataFrame, profiles: DataFrame, k: int, hub_degree: int) -> DataFrame:
     """``id, profile, other`` for vertices that may win although they share hubs alone."""
     needed = hub_degree + k + 1
-    at_hubs = cut_lineage(to_hubs.join(people, "id"))
+    at_hubs = written(to_hubs.join(people, "id"), "at-hubs")
     usual = F.col("degree") <= hub_degree
     winners = F.explode(F.slice("firsts", 1, F.col("degree").cast("int") + k + 1)).alias("other")
     one_hub = at_hubs.where(usual).join(_first_ids(at_hubs, "hub", needed), "hub").select("id", "profile", winners)
@@ -63,45 +69,64 @@ def suggestions(ties: DataFrame, k: int = 10, hub_degree: int = HUB_DEGREE) -> D
     self-loops. Only vertices with a shared neighbour are suggested; equal
     counts go by the smaller id. ``hub_degree`` changes the work, not the result.
     """
-    ties = cut_lineage(ties.select("src", "dst"))
+    ties = written(ties.select("src", "dst"), "suggestion-ties")
     degrees = ties.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
-    hubs = cut_lineage(degrees.where(F.col("degree") > hub_degree).select(F.col("id").alias("hub")))
+    hubs = written(degrees.where(F.col("degree") > hub_degree).select(F.col("id").alias("hub")), "hubs")
     to_hubs = ties.join(hubs, F.col("dst") == F.col("hub")).select(F.col("src").alias("id"), "hub")
-    sets = cut_lineage(to_hubs.groupBy("id").agg(F.array_sort(F.collect_list("hub")).alias("hubs")))
-    profiles = cut_lineage(sets.groupBy("hubs").agg(F.min("id").alias("profile")))
-    people = cut_lineage(degrees.join(sets.join(profiles, "hubs").drop("hubs"), "id", "left"))
+    sets = written(to_hubs.groupBy("id").agg(F.array_sort(F.collect_list("hub")).alias("hubs")), "hub-sets")
+    profiles = written(sets.groupBy("hubs").agg(F.min("id").alias("profile")), "hub-profiles")
+    people = written(degrees.join(sets.join(profiles, "hubs").drop("hubs"), "id", "left"), "people")
 
-    around = (
+    # Vertices tied to hubs get what their sets share on top; that needs looking at each two of them.
+    fans = (
         ties.join(hubs, F.col("src") == F.col("hub"), "left_anti")
-        .join(people.select(F.col("id").alias("dst"), "profile"), "dst")
+        .join(people.where(F.col("profile").isNotNull()).select(F.col("id").alias("dst"), "profile"), "dst")
         .select(F.col("src").alias("middle"), F.struct(F.col("dst").alias("id"), "profile").alias("end"))
     )
-    met = around.withColumnRenamed("end", "a").join(around.withColumnRenamed("end", "b"), "middle").where("a.id < b.id")
+    met = fans.withColumnRenamed("end", "x").join(fans.withColumnRenamed("end", "y"), "middle").where("x.id < y.id").select("x", "y")
     at_hubs = _meetings_at_hubs(people, to_hubs, profiles, k, hub_degree).where("id <> other.id").select(
         F.struct("id", "profile").alias("x"), F.col("other").alias("y")
     ).select(F.when(F.col("x.id") < F.col("y.id"), F.struct("x", "y")).otherwise(
-        F.struct(F.col("y").alias("x"), F.col("x").alias("y"))).alias("pair"))
-    nobody = F.lit(None).cast("long")
-    rows = (
-        met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.profile").alias("pa"),
-                   F.col("b.profile").alias("pb"), F.lit(1).alias("met"), F.lit(False).alias("tied"))
-        .union(at_hubs.select("pair.x.id", "pair.y.id", "pair.x.profile", "pair.y.profile", F.lit(0), F.lit(False)))
-        .union(ties.where("src < dst").select("src", "dst", nobody, nobody, F.lit(0), F.lit(True)))
+        F.struct(F.col("y").alias("x"), F.col("x").alias("y"))).alias("pair")).select("pair.*")
+    sharing = (
+        met.union(at_hubs).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.profile").alias("pa"), F.col("y.profile").alias("pb"))
+        .distinct()
+        .join(profiles.select(F.col("profile").alias("pa"), F.col("hubs").alias("ha")), "pa")
+        .join(profiles.select(F.col("profile").alias("pb"), F.col("hubs").alias("hb")), "pb")
+        .select("a", "b", F.array_size(F.array_intersect("ha", "hb")).alias("n")).where("n > 0")
+    )
+    shared = sharing.select("n", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
+
+    # Each neighbour of a vertex in the middle gets the list of them all, which is far
+    # smaller than a row for every two. A hub gets single rows, to be dealt to many tasks.
+    # Ids that fit into four bytes are sent as such.
+    ends = ties.agg(F.min("src"), F.max("src")).first()
+    narrow = ends[0] is not None and -2**31 <= ends[0] and ends[1] < 2**31
+    lists = written(
+        ties.join(hubs, F.col("src") == F.col("hub"), "left_anti").join(hubs, F.col("dst") == F.col("hub"), "left")
+        .groupBy("src").agg(
+            F.collect_list(F.when(F.col("hub").isNull(), F.col("dst"))).alias("usual"), F.collect_list("hub").alias("hubs")
+        ).select("usual", "hubs", F.concat("usual", "hubs").cast("array<int>" if narrow else "array<bigint>").alias("others")),
+        "neighbour-lists",
+    )
+    single = (
+        lists.select(F.explode("hubs").alias("id"), "others")
+        .select("id", F.explode(F.col("others").cast("array<bigint>")).alias("other"), F.lit(1).alias("n"))
+        .union(shared.select("pair.a", "pair.b", "n")).union(ties.select("src", "dst", F.lit(TIED)))
+    )
+    part = F.when(F.col("hub").isNotNull(), F.pmod(F.xxhash64("other"), F.lit(HUB_PARTS))).otherwise(0).cast("int").alias("part")
+    rows = lists.select(F.explode("usual").alias("id"), F.lit(0).alias("part"), "others", F.lit(1).alias("n")).union(
+        single.join(hubs, F.col("id") == F.col("hub"), "left")
+        .select("id", part, F.array("other").cast(lists.schema["others"].dataType), "n")
     )
-    strangers = rows.groupBy("a", "b").agg(
-        F.sum("met").alias("met"), F.max("pa").alias("pa"), F.max("pb").alias("pb"), F.max("tied").alias("tied")
-    ).where(~F.col("tied"))
-    shared_hubs = F.array_size(F.array_intersect("ha", "hb"))
+    work = lists.agg(F.sum(F.pow(F.size("others"), F.lit(2)))).first()[0] or 0
     counted = (
-        strangers.join(profiles.select(F.col("profile").alias("pa"), F.col("hubs").alias("ha")), "pa", "left")
-        .join(profiles.select(F.col("profile").alias("pb"), F.col("hubs").alias("hb")), "pb", "left")
-        .select("a", "b", (F.col("met") + F.coalesce(shared_hubs, F.lit(0))).alias("common"))
+        rows.repartition(max(1, math.ceil(work / TASK_ROWS)), "id", "part")
+        .select("id", "part", F.explode(F.col("others").cast("array<bigint>")).alias("suggested_id"), "n").where("id <> suggested_id")
+        .groupBy("id", "part", "suggested_id").agg(F.sum("n").alias("common"), F.min("n").alias("least"))
+        .where(F.col("least") != TIED).select("id", "suggested_id", "common")
     )
-    both = counted.select("common", F.explode(F.array(
-        F.struct(F.col("a").alias("id"), F.col("b").alias("suggested_id")),
-        F.struct(F.col("b").alias("id"), F.col("a").alias("suggested_id")),
-    )).alias("pair")).select("pair.id", "pair.suggested_id", "common")
     best = Window.partitionBy("id").orderBy(F.col("common").desc(), "suggested_id")
-    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+    return counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "id", "rank", "suggested_id", "common"
     )

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from relgraph.operators.suggestions import suggestions
+from tests.moved import shuffled_rows
 
 
 def plain_suggestions(ties, k):
@@ -48,3 +49,16 @@ def test_one_very_popular_member_does_not_pair_all_friends(spark):
 
 def test_no_ties_no_suggestions(spark):
     assert suggestions(spark.createDataFrame([], "src long, dst long")).isEmpty()
+
+
+def test_two_friends_of_a_member_are_not_moved_as_a_row(spark):
+    # 20 groups of 100 around one member each: 99,000 pairs with a common friend.
+    ties = both_ways([(g, 100 * (g + 1) + i) for g in range(20) for i in range(100)])
+    found = suggestions(spark.createDataFrame(ties, "src long, dst long"), 2)
+    assert 4000 < shuffled_rows(found) < 20_000
+
+
+def test_ids_beyond_four_bytes(spark):
+    ties = both_ways([(2**40, 5), (5, -(2**35)), (5, 7)])
+    found = suggestions(spark.createDataFrame(ties, "src long, dst long"), 3)
+    assert {tuple(r) for r in found.collect()} == plain_suggestions(ties, 3)
