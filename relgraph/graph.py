@@ -54,15 +54,20 @@ class Graph:
         both = fwd.unionByName(rev)
         return Graph(self.vertices, both.distinct() if distinct else both)
 
-    def triplets(self) -> DataFrame:
-        """Every edge with ``src``, ``edge`` and ``dst`` structs of properties."""
+    def triplets(self, reads: tuple[str, ...] = ("src", "dst")) -> DataFrame:
+        """Every edge with ``src``, ``edge`` and ``dst`` structs of properties.
+
+        An end that is not in ``reads`` has its ``id`` only and isn't looked up
+        among the vertices.
+        """
         v = self.vertices
-        src = v.select(F.col("id").alias("_s"), F.struct(*v.columns).alias("src"))
-        dst = v.select(F.col("id").alias("_d"), F.struct(*v.columns).alias("dst"))
-        e = self.edges.select(
-            F.col("src").alias("_s"), F.col("dst").alias("_d"),
+        t = self.edges.select(
+            F.col("src").alias("_src"), F.col("dst").alias("_dst"),
             F.struct(*self.edges.columns).alias("edge"),
         )
-        return (
-            e.join(src, "_s").join(dst, "_d").select("src", "edge", "dst")
-        )
+        for end in ("src", "dst"):
+            if end in reads:
+                t = t.join(v.select(F.col("id").alias(f"_{end}"), F.struct(*v.columns).alias(end)), f"_{end}")
+            else:
+                t = t.withColumn(end, F.struct(F.col(f"_{end}").alias("id")))
+        return t.select("src", "edge", "dst")

@@ -7,9 +7,11 @@ neighbours claim at least k, and tells its neighbours (after Montresor et al.,
 "Distributed k-core decomposition", 2013). Estimates only fall, and they end at
 the core numbers.
 
-Only vertices whose estimate fell send messages, and only to neighbours that
-have to count them anew. What a vertex has heard is kept as counts by estimate,
-so a vertex with a million neighbours is no large group.
+Only vertices whose estimate fell send messages. What a vertex has heard is kept
+as counts by estimate, so a vertex with a million neighbours is no large group.
+These counts are only added to, and each round reads those of the receivers. The
+first rounds concern most vertices and are joined by shuffles; in the many late
+ones a few vertices are looked up in tables that stay where they are.
 """
 
 from __future__ import annotations
@@ -19,17 +21,26 @@ from pyspark.sql import functions as F
 
 from relgraph.graph import Graph
 from relgraph.operators.messages import aggregate_messages
-from relgraph.runtime import written
+from relgraph.runtime import work_path, written
+
+
+# Tables with more rows are never sent whole to every task.
+LARGE = 500_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` for a join; Spark would take a well compressed table of many rows for a small one."""
+    return df.hint("merge") if rows > LARGE else df
 
 
 def _supported(heard: DataFrame, state: DataFrame) -> DataFrame:
-    """``id, new``: the largest k, at most the last estimate, that k neighbours support."""
+    """``id, core, new``: the largest k, at most the last estimate ``core``, that k neighbours support."""
     # Estimates above a vertex's own support it as much as equal ones.
     level = F.least("value", "core").alias("level")
-    counts = heard.join(state.select("id", "core"), "id").groupBy("id", "core", level).agg(F.sum("n").alias("n"))
+    counts = heard.join(state.select("id", "core").hint("merge"), "id").groupBy("id", "core", level).agg(F.sum("n").alias("n"))
     down = Window.partitionBy("id").orderBy(F.desc("level"))
-    at_least = counts.select("id", "level", F.sum("n").over(down).alias("n"))
-    return at_least.groupBy("id").agg(F.max(F.least("level", "n")).alias("new"))
+    at_least = counts.select("id", "core", "level", F.sum("n").over(down).alias("n"))
+    return at_least.groupBy("id", "core").agg(F.max(F.least("level", "n")).alias("new"))
 
 
 def core_numbers(vertices: DataFrame, links: DataFrame) -> DataFrame:
@@ -41,28 +52,28 @@ def core_numbers(vertices: DataFrame, links: DataFrame) -> DataFrame:
     pairs = links.where("src <> dst").select("src", "dst")
     both = written(pairs.union(pairs.select("dst", "src")).distinct(), "core-links")
     degrees = both.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core"))
-    # A vertex's estimate, and the one that it told its neighbours before.
-    state = written(degrees.withColumn("before", F.lit(None).cast("long")), "core-state")
-    heard = both.limit(0).select(F.col("src").alias("id"), F.lit(0).cast("long").alias("value"), F.lit(0).cast("long").alias("n"))
-    while not (senders := state.where("before is null or core < before")).isEmpty():
-        # A neighbour with a lower estimate than the new one counts the sender as it did before.
-        matters = (F.col("dst.core") > F.col("src.core")) | F.col("src.before").isNull()
+    state = written(degrees, "core-state")
+    # Vertices with a new estimate, and the one that they told their neighbours before.
+    senders = state.withColumn("before", F.lit(None).cast("long"))
+    spark, heard, turn = both.sparkSession, work_path(both.sparkSession, "core-heard"), 0
+    while n_senders := senders.count():
+        turn += 1
         told = aggregate_messages(
-            Graph(state, both.join(senders.select(F.col("id").alias("src")), "src", "left_semi")),
-            F.count("msg").alias("n"), to_dst=F.when(matters, F.struct("src.before", "src.core")), by=F.col("msg"),
-        ).where(F.col("by").isNotNull())
+            Graph(_sized(senders, n_senders), both), F.count("msg").alias("n"),
+            to_dst=F.struct("src.before", "src.core"), by=F.col("msg"), reads=("src",),
+        )
         change = F.explode(F.array(
             F.struct(F.col("by.core").alias("value"), "n"), F.struct(F.col("by.before").alias("value"), (-F.col("n")).alias("n"))
         ))
         changes = told.select("id", change.alias("change")).select("id", "change.*").where(F.col("value").isNotNull())
-        both_heard = heard.withColumn("fresh", F.lit(False)).unionByName(changes.withColumn("fresh", F.lit(True)))
-        counted = written(both_heard.groupBy("id", "value").agg(F.sum("n").alias("n"), F.max("fresh").alias("fresh")), "core-heard")
-        receivers = counted.join(counted.where("fresh").select("id"), "id", "left_semi")
-        state = written(
-            state.join(_supported(receivers, state), "id", "left").select(
-                "id", F.coalesce("new", "core").alias("core"), F.col("core").alias("before")
-            ),
-            "core-state",
+        changes.write.parquet(f"{heard}/turn={turn}")
+        fresh = spark.read.schema(changes.schema).parquet(f"{heard}/turn={turn}")
+        receivers = _sized(fresh.select("id").distinct(), fresh.count())
+        counts = spark.read.schema(changes.schema).parquet(heard).select("id", "value", "n")
+        supported = _supported(counts.join(receivers, "id", "left_semi"), state.join(receivers, "id", "left_semi"))
+        senders = written(
+            supported.where("new < core").select("id", F.col("new").alias("core"), F.col("core").alias("before")), "core-senders"
         )
-        heard = counted.drop("fresh")
-    return vertices.select("id").join(state.select("id", "core"), "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
+        fell = _sized(senders.select("id", F.col("core").alias("new")), senders.count())
+        state = written(state.join(fell, "id", "left").select("id", F.coalesce("new", "core").alias("core")), "core-state")
+    return vertices.select("id").join(state, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))

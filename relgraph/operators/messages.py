@@ -18,6 +18,7 @@ def aggregate_messages(
     to_src: Column | None = None,
     to_dst: Column | None = None,
     by: Column | None = None,
+    reads: tuple[str, ...] = ("src", "dst"),
 ) -> DataFrame:
     """``id`` and the aggregate ``agg`` of the ``msg`` column sent to it.
 
@@ -25,11 +26,12 @@ def aggregate_messages(
     ``src``, ``edge`` and ``dst``; ``agg`` reads ``F.col("msg")``. Vertices
     that receive nothing get no row. With ``by``, an expression that reads
     ``F.col("msg")`` too, each vertex gets one row for each of its values, which
-    are in the column ``by``.
+    are in the column ``by``. ``reads`` names the ends whose properties the
+    expressions read; see :meth:`Graph.triplets`.
     """
     if to_src is None and to_dst is None:
         raise ValueError("give to_src, to_dst or both")
-    t = graph.triplets()
+    t = graph.triplets(reads)
     parts = []
     if to_dst is not None:
         parts.append(t.select(F.col("dst.id").alias("id"), to_dst.alias("msg")))

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+from relgraph.operators import cores
 from relgraph.operators.cores import core_numbers
 from relgraph.plans import friends, social
 
@@ -46,3 +47,21 @@ def test_member_core_numbers(spark, data_root):
     want = peeled(ids, [tuple(r) for r in g.edges.collect()])
     found = friends.member_core_numbers(spark, f"{data_root}/odd").collect()
     assert len(found) == len(ids) and dict(map(tuple, found)) == want
+
+
+def test_tables_of_many_rows_are_not_sent_to_every_task(spark, monkeypatch):
+    # A path's ends fall one after the other, so there are many rounds.
+    links = [(i, i + 1) for i in range(12)] + [(20, 21), (21, 22), (22, 20)]
+    joins = []
+
+    def looked_at(df, name):
+        joins.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, name)
+
+    written = cores.written
+    monkeypatch.setattr(cores, "written", looked_at)
+    monkeypatch.setattr(cores, "LARGE", -1, raising=False)
+    ids = {i for link in links for i in link}
+    found = core_numbers(spark.createDataFrame([(i,) for i in ids], "id long"), spark.createDataFrame(links, "src long, dst long"))
+    assert dict(map(tuple, found.collect())) == peeled(ids, links)
+    assert any("Join" in plan for plan in joins) and not any("BroadcastHashJoin" in plan for plan in joins)

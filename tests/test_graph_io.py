@@ -55,3 +55,10 @@ def test_parquet_round_trip_reports_rows_and_schema(spark, scratch):
     path = write_parquet(df, f"{scratch}/t")
     rows, schema = read_back(spark, path)
     assert rows == 2 and [f.name for f in schema.fields] == ["id", "city"]
+
+
+def test_messages_that_read_one_end_do_not_look_up_the_other(spark):
+    senders = spark.createDataFrame([(1, 5), (2, 7)], "id long, v long")
+    edges = spark.createDataFrame([(1, 3), (2, 3), (3, 1)], "src long, dst long")
+    out = aggregate_messages(Graph(senders, edges), F.sum("msg").alias("v"), to_dst=F.col("src.v"), reads=("src",))
+    assert [tuple(r) for r in out.collect()] == [(3, 12)]
