@@ -1,9 +1,9 @@
 """The strangers each vertex shares the most neighbours with.
 
-Most shared neighbours are found by joining ties at the vertex in the middle.
-That would list every two neighbours of a hub, so ties to hubs (vertices with
-more than ``hub_degree`` neighbours) are counted in another way: each vertex
-keeps the set of its hubs, and two vertices share what their sets have in
+Every vertex sends the list of its neighbours to each of them, who counts how often
+others turn up in such lists. At a hub (a vertex with more than ``hub_degree``
+neighbours) that would be far too many, so hubs are counted in another way: each
+vertex keeps the set of its hubs, and two vertices share what their sets have in
 common. Vertices with equal sets form a profile and store the set once.
 
 Two vertices that meet at hubs alone are looked at only if they can win. Of all
