@@ -7,19 +7,19 @@ moves to the neighbouring group where it adds most; then each group becomes one
 vertex, and the groups are grouped in turn. Groups joined early are never parted
 that way, so in the end single vertices move between the final groups again,
 which mends most of what the early turns got wrong. All vertices decide at once
-in a Spark job for each turn. Only half of them, drawn anew each time, may move, so
-two neighbours don't keep swapping places.
+in a Spark job for each turn. Only half of them, drawn anew each time, are asked, so
+two neighbours don't keep swapping places and only that half hears from its neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.operators.components import connected_components
 from relgraph.runtime import written
 
-# Turns go on while more than this share of the vertices want to move: in graphs of
+# Turns go on while more than this share of the vertices asked want to move: in graphs of
 # groups, whose faults the last turns mend, and in those last turns.
 COARSE, FINE = 0.4, 0.01
 # They also end after so many turns without fewer of them than ever before.
@@ -35,42 +35,51 @@ def modularity(links: DataFrame, groups: DataFrame) -> float:
     return total["inside"] / total["n"] - total["squares"] / total["n"] ** 2 if total["n"] else 0.0
 
 
-def _moved(edges: DataFrame, state: DataFrame, total: float, turn: int) -> DataFrame:
-    """``id, k, c, moved`` after one turn; ``k`` is a vertex's degree, ``c`` its group."""
+def _asked(vertex: str, turn: int) -> Column:
+    """Whether a vertex may move in this turn: half of them, drawn anew each time."""
+    return F.pmod(F.xxhash64(vertex, F.lit(turn)), F.lit(2)) == 0
+
+
+def _wishes(edges: DataFrame, state: DataFrame, total: float, turn: int) -> DataFrame:
+    """``id, k, c, best`` for the vertices asked in a turn: degree, group, and the group where each adds most."""
     sums = state.groupBy("c").agg(F.sum("k").alias("group_k"))
+    known = state.join(sums, "c")
+    asked = known.where(_asked("id", turn))
     near = (
-        edges.join(state.select(F.col("id").alias("dst"), "c"), "dst")
-        .groupBy(F.col("src").alias("id"), "c").agg(F.sum("w").alias("w"))
+        edges.where(_asked("src", turn))
+        .join(known.select(F.col("id").alias("dst"), "c", "group_k"), "dst")
+        .select(F.col("src").alias("id"), "c", "group_k", "w")
         # A vertex can always stay, also where it has no link to its own group.
-        .unionByName(state.select("id", "c", F.lit(0.0).alias("w")))
-        .groupBy("id", "c").agg(F.sum("w").alias("w"))
+        .unionByName(asked.select("id", "c", "group_k", F.lit(0.0).alias("w")))
+        # All that follows is by vertex, so what it hears is shuffled once.
+        .repartition("id")
+        .groupBy("id", "c").agg(F.sum("w").alias("w"), F.first("group_k").alias("group_k"))
     )
     own = F.col("c") == F.col("own")
     others = F.col("group_k") - F.when(own, F.col("k")).otherwise(0.0)
-    best = (
-        near.join(state.select("id", "k", F.col("c").alias("own")), "id").join(sums, "c")
+    return (
+        near.join(asked.select("id", "k", F.col("c").alias("own")), "id")
         .groupBy("id", "k", "own")
         .agg(F.max(F.struct((F.col("w") - F.col("k") * others / total).alias("gain"), own.alias("stays"), "c")).alias("best"))
-    )
-    may = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
-    return best.select(
-        "id", "k", F.when(may, F.col("best.c")).otherwise(F.col("own")).alias("c"),
-        (F.col("best.c") != F.col("own")).alias("moved"),
+        .select("id", "k", F.col("own").alias("c"), F.col("best.c").alias("best"))
     )
 
 
 def _settled(edges: DataFrame, state: DataFrame, total: float, share: float) -> DataFrame:
-    """``id, k, c`` after as many turns as it takes until at most ``share`` of the vertices want to move."""
-    size, fewest, waited, turn = state.count(), float("inf"), 0, 0
+    """``id, k, c`` after as many turns as it takes until at most ``share`` of the vertices asked want to move."""
+    fewest, waited, turn = float("inf"), 0, 0
     while waited < PATIENCE:
         turn += 1
-        after = written(_moved(edges, state, total, turn), "group-state")
+        wishes = _wishes(edges, state, total, turn).select("id", "k", F.col("best").alias("c"), (F.col("best") != F.col("c")).alias("moved"))
+        rest = state.where(~_asked("id", turn)).withColumn("moved", F.lit(None).cast("boolean"))
+        after = written(wishes.unionByName(rest), "group-state")
         state = after.drop("moved")
-        moved = after.where("moved").count()
-        if moved <= share * size:
+        asked, moved = after.agg(F.count("moved"), F.count_if("moved")).first()
+        wanting = moved / asked if asked else 0.0
+        if wanting <= share:
             break
-        waited = 0 if moved < fewest else waited + 1
-        fewest = min(fewest, moved)
+        waited = 0 if wanting < fewest else waited + 1
+        fewest = min(fewest, wanting)
     return state
 
 

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from relgraph.operators.closure import reachable_pairs
-from relgraph.operators.communities import communities, modularity
+from relgraph.operators.communities import _wishes, communities, modularity
 from relgraph.plans import friends, organisation, social
 from relgraph.plans.exports import EXPORTED, ingest_csv_exports
 from relgraph.sources.tables import CSV_FORMAT, FORMAT_CONF, SCHEMAS, csv_path, read_csv, read_table, write_csv
@@ -23,6 +23,30 @@ def test_two_cliques_with_one_link_are_two_communities(spark):
     assert all(r.id == r.community for r in alone.collect())
 
 
+def test_a_turn_asks_half_of_the_vertices_and_shuffles_what_they_hear_once(spark):
+    pairs = [(a, b) for a in range(40) for b in range(a) if (a * b + a) % 7 == 0]
+    near = {v: {a + b - v for a, b in pairs if v in (a, b)} for v in range(40)}
+    near = {v: others for v, others in near.items() if others}
+    group, total = {v: v % 5 for v in near}, float(2 * len(pairs))
+    links = spark.createDataFrame([(a, b, 1.0) for v in near for a, b in [(v, o) for o in near[v]]], "src long, dst long, w double")
+    state = spark.createDataFrame([(v, float(len(near[v])), group[v]) for v in near], "id long, k double, c long")
+    asked = set()
+    for turn in (1, 2):
+        wishes = _wishes(links, state, total, turn)
+        rows = wishes.collect()
+        assert 0 < len(rows) < len(near)
+        for r in rows:
+            gain = {
+                c: sum(group[o] == c for o in near[r.id]) - r.k * sum(len(near[o]) for o in near if group[o] == c and o != r.id) / total
+                for c in {group[o] for o in near[r.id]} | {r.c}
+            }
+            assert r.c == group[r.id] and gain[r.best] == pytest.approx(max(gain.values()))
+        asked.add(frozenset(r.id for r in rows))
+        plan = wishes._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("RepartitionByExpression") + plan.count("REPARTITION_BY_COL") == 1
+    assert len(asked) == 2
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
 def test_member_communities_are_as_close_knit_as_cities(spark, data_root, size):
     folder = f"{data_root}/{size}"
