@@ -24,6 +24,8 @@ from relgraph.runtime import written
 COARSE, FINE = 0.4, 0.01
 # They also end after so many turns without fewer of them than ever before.
 PATIENCE = 5
+# Small graphs are kept in fewer parts than Spark's shuffles make.
+LINKS_A_PART = 10_000
 
 
 def modularity(links: DataFrame, groups: DataFrame) -> float:
@@ -65,9 +67,16 @@ def _wishes(edges: DataFrame, state: DataFrame, total: float, turn: int) -> Data
     )
 
 
+def _placed(edges: DataFrame) -> DataFrame:
+    """``edges`` kept by ``dst`` on the executors, so that turns send groups to them and don't shuffle them."""
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(min(most, edges.count() // LINKS_A_PART + 1), "dst").persist()
+
+
 def _settled(edges: DataFrame, state: DataFrame, total: float, share: float) -> DataFrame:
     """``id, k, c`` after as many turns as it takes until at most ``share`` of the vertices asked want to move."""
     fewest, waited, turn = float("inf"), 0, 0
+    edges = _placed(edges)
     while waited < PATIENCE:
         turn += 1
         wishes = _wishes(edges, state, total, turn).select("id", "k", F.col("best").alias("c"), (F.col("best") != F.col("c")).alias("moved"))
@@ -76,10 +85,11 @@ def _settled(edges: DataFrame, state: DataFrame, total: float, share: float) ->
         state = after.drop("moved")
         asked, moved = after.agg(F.count("moved"), F.count_if("moved")).first()
         wanting = moved / asked if asked else 0.0
-        if wanting <= share:
+        if asked and wanting <= share:
             break
         waited = 0 if wanting < fewest else waited + 1
         fewest = min(fewest, wanting)
+    edges.unpersist()
     return state
 
 
